@@ -45,8 +45,8 @@ def with_equal_width_bins(df: DataFrame, col: str, edges: Sequence[float]) -> Da
     edge_array = F.array(*[F.lit(float(e)) for e in edges])
     return df.withColumns({
         "bin": bin_col.cast("int"),
-        "bin_lo": F.element_at(edge_array, bin_col),
-        "bin_hi": F.element_at(edge_array, bin_col + 1),
+        "bin_lo": F.when(bin_col.isNotNull(), F.element_at(edge_array, bin_col)),
+        "bin_hi": F.when(bin_col.isNotNull(), F.element_at(edge_array, bin_col + 1)),
     })
 
 

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 1024
+# Largest per-measure rank table broadcast to the rows being ranked; beyond it the join shuffles.
+BROADCAST_ROWS = 500_000
 GRID_ACCURACY = 10_000
 
 
@@ -106,6 +108,12 @@ class RankedValues:
     @cached_property
     def ranked(self) -> DataFrame:
         """``(measure, value, cnt, bucket, below, n)``: ``below`` counts rows with a smaller value."""
+        if self.single_bucket:
+            before = Window.partitionBy("measure").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+            return self.counts.select(
+                "measure", "value", "cnt", F.lit(0).alias("bucket"),
+                F.sum("cnt").over(Window.partitionBy("measure")).alias("n"),
+                F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("below"))
         in_bucket = Window.partitionBy("measure", "bucket").orderBy("value").rowsBetween(
             Window.unboundedPreceding, -1)
         within = self._bucketed().withColumn("below_in_bucket",
@@ -164,11 +172,21 @@ class RankedValues:
 
     def quantile_table(self, probs: Sequence[float]) -> DataFrame:
         """One row per probability, one column per measure; null where a measure has no values."""
+        probs = [float(q) for q in probs]
+        prob_array = F.array(*[F.lit(q) for q in probs])
+        if self.single_bucket:
+            # One global aggregate over the distinct values (bounded per measure), zipped into rows.
+            arrays = self.counts.agg(*[
+                F.percentile(F.when(F.col("measure") == c, F.col("value")), prob_array, F.col("cnt")).alias(c)
+                for c in self.cols])
+            return arrays.select(F.inline(F.arrays_zip(prob_array.alias("quantile"), *[
+                F.coalesce(F.col(c), F.array_repeat(F.lit(None).cast("double"), len(probs))).alias(c)
+                for c in self.cols])))
         spark = self.counts.sparkSession
         wide = self.quantiles(probs).groupBy("quantile").agg(*[
             F.max(F.when(F.col("measure") == c, F.col("value"))).alias(c) for c in self.cols])
         grid = spark.range(len(probs)).select(
-            F.element_at(F.array(*[F.lit(float(q)) for q in probs]), (F.col("id") + 1).cast("int")).alias("quantile"))
+            F.element_at(prob_array, (F.col("id") + 1).cast("int")).alias("quantile"))
         return grid.join(wide, "quantile", "left").select("quantile", *self.cols)
 
 
@@ -179,5 +197,7 @@ def with_percentile_ranks(df: DataFrame, cols: Sequence[str], ranks: RankedValue
     for c in cols:
         key = f"_value_{c}"
         pct = ranks.percentile_ranks(c).withColumnRenamed("value", key)
+        if ranks.distinct.get(c, 0) <= BROADCAST_ROWS:
+            pct = F.broadcast(pct)
         out = out.join(pct, F.col(c).cast("double") == F.col(key), "left").drop(key)
     return out

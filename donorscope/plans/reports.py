@@ -37,6 +37,13 @@ class InputContractError(ValueError):
         self.missing = missing
 
 
+def _written(spark: SparkSession, path: str, fmt: str, computed: DataFrame) -> DataFrame:
+    """The headline table as written (typed formats), so callers read it instead of recomputing it."""
+    if fmt == "csv":
+        return computed
+    return spark.read.format(fmt).load(path)
+
+
 def _inputs(tables: Tables, analysis: str) -> dict[str, DataFrame | None]:
     return {t: tables.try_get(t) for t in REQUIRED_COLUMNS[analysis]}
 
@@ -59,12 +66,14 @@ def persona_report(tables: Tables, out_dir: str, as_of_year: int = P.AS_OF_YEAR,
         base = out_dir.rstrip("/")
         write_table(analysis.quantile_summary(), f"{base}/quantile_summary", fmt)
         write_table(classified, f"{base}/classified_donors", fmt)
+        result = _written(tables.spark, f"{base}/classified_donors", fmt, classified)
         write_table(analysis.potential, f"{base}/potential_donors", fmt)
         write_table(P.accounts_with_personas(tables.account, analysis.donors), f"{base}/enriched_accounts", fmt)
         write_table(P.address_distribution(tables.address), f"{base}/address_counts", fmt)
     finally:
+        analysis.unpersist()
         analysis.summary.unpersist()
-    return classified
+    return result
 
 
 def campaign_report(tables: Tables, out_dir: str, personas: DataFrame | None = None,
@@ -83,6 +92,7 @@ def campaign_report(tables: Tables, out_dir: str, personas: DataFrame | None = N
         write_table(C.top_campaigns_per_category(eng), f"{base}/top_campaigns_per_category", fmt)
         top = C.top_campaigns_gifts_7d(eng, tables.campaign)
         write_table(top, f"{base}/top_campaigns_gifts_7d", fmt)
+        result = _written(tables.spark, f"{base}/top_campaigns_gifts_7d", fmt, top)
         if personas is None:
             log.warning("personas unavailable: opens by persona skipped")
         else:
@@ -90,7 +100,7 @@ def campaign_report(tables: Tables, out_dir: str, personas: DataFrame | None = N
                         f"{base}/opens_by_persona", fmt)
     finally:
         eng.unpersist()
-    return top
+    return result
 
 
 def church_report(tables: Tables, out_dir: str, as_of_year: int = CH.AS_OF_YEAR,
@@ -104,10 +114,11 @@ def church_report(tables: Tables, out_dir: str, as_of_year: int = CH.AS_OF_YEAR,
         write_table(CH.donors_gained_per_year(tables.account), f"{base}/donors_gained_per_year", fmt)
         by_year = CH.closed_giving_by_year(closed)
         write_table(by_year, f"{base}/closed_giving_by_year", fmt)
+        result = _written(tables.spark, f"{base}/closed_giving_by_year", fmt, by_year)
         write_table(CH.closed_giving_by_month(closed, as_of_year), f"{base}/closed_giving_by_month", fmt)
     finally:
         closed.unpersist()
-    return CH.closed_giving_by_year(CH.closed_gifts_with_accounts(tables.opportunity, tables.account))
+    return result
 
 
 STATUS_SCHEMA = T.StructType([
