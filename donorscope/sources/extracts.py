@@ -43,7 +43,7 @@ def _parse_timestamp(col: Column) -> Column:
     text = F.trim(col)
     return F.coalesce(
         text.try_cast(T.TimestampNTZType()),
-        F.try_to_date(text, F.lit("M/d/yyyy")).cast(T.TimestampNTZType()),
+        F.try_to_date(text, "M/d/yyyy").cast(T.TimestampNTZType()),
     )
 
 
