@@ -9,6 +9,7 @@ in that order, isolates failures and returns one status row per analysis.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,25 @@ class InputContractError(ValueError):
         self.missing = missing
 
 
+PARALLEL_WRITES = 4
+
+
+def write_tables(outputs: list[tuple[DataFrame, str]], fmt: str, parallelism: int = PARALLEL_WRITES) -> None:
+    """Write independent report tables, submitting up to ``parallelism`` Spark jobs at once.
+
+    Report tables are small and their jobs leave most cores idle, so running
+    them side by side shortens the run; each write is still its own job and
+    overwrites its folder whole.
+    """
+    if parallelism <= 1 or len(outputs) <= 1:
+        for df, path in outputs:
+            write_table(df, path, fmt)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(outputs))) as pool:
+        for future in [pool.submit(write_table, df, path, fmt) for df, path in outputs]:
+            future.result()
+
+
 def _written(spark: SparkSession, path: str, fmt: str, computed: DataFrame) -> DataFrame:
     """The headline table as written (typed formats), so callers read it instead of recomputing it."""
     if fmt == "csv":
@@ -55,21 +75,25 @@ def _require(tables: Tables, analysis: str) -> None:
 
 
 def persona_report(tables: Tables, out_dir: str, as_of_year: int = P.AS_OF_YEAR,
-                   report_year: int | None = None, fmt: str = "parquet") -> DataFrame:
+                   report_year: int | None = None, fmt: str = "parquet",
+                   parallelism: int = PARALLEL_WRITES) -> DataFrame:
     """Persona job: writes the quantile summary, classified donors, potential donors,
     enriched accounts and address counts; returns the classified donors."""
     _require(tables, "persona")
     analysis = P.PersonaAnalysis(tables.opportunity, as_of_year, report_year)
     analysis.summary.persist(StorageLevel.MEMORY_AND_DISK)
+    base = out_dir.rstrip("/")
     try:
+        analysis.thresholds
         classified = analysis.classified_donors().select(*CLASSIFIED_COLUMNS)
-        base = out_dir.rstrip("/")
-        write_table(analysis.quantile_summary(), f"{base}/quantile_summary", fmt)
-        write_table(classified, f"{base}/classified_donors", fmt)
+        write_tables([
+            (analysis.quantile_summary(), f"{base}/quantile_summary"),
+            (classified, f"{base}/classified_donors"),
+            (analysis.potential, f"{base}/potential_donors"),
+            (P.accounts_with_personas(tables.account, analysis.donors), f"{base}/enriched_accounts"),
+            (P.address_distribution(tables.address), f"{base}/address_counts"),
+        ], fmt, parallelism)
         result = _written(tables.spark, f"{base}/classified_donors", fmt, classified)
-        write_table(analysis.potential, f"{base}/potential_donors", fmt)
-        write_table(P.accounts_with_personas(tables.account, analysis.donors), f"{base}/enriched_accounts", fmt)
-        write_table(P.address_distribution(tables.address), f"{base}/address_counts", fmt)
     finally:
         analysis.unpersist()
         analysis.summary.unpersist()
@@ -77,48 +101,49 @@ def persona_report(tables: Tables, out_dir: str, as_of_year: int = P.AS_OF_YEAR,
 
 
 def campaign_report(tables: Tables, out_dir: str, personas: DataFrame | None = None,
-                    fmt: str = "parquet", persona_key: str = "account_id") -> DataFrame:
+                    fmt: str = "parquet", persona_key: str = "account_id",
+                    parallelism: int = PARALLEL_WRITES) -> DataFrame:
     """Campaign job: writes the leaderboard, gender engagement, top campaigns per activity
-    and per category and, when personas are given, opens by persona; returns the
-    five highest-performing campaigns with their seven-day gift totals."""
+    and per category, the seven-day leaderboard and, when personas are given, opens by
+    persona; returns the five highest-performing campaigns with their seven-day gift totals.
+
+    Each output reads only the engagement columns it needs, so the event table
+    is not cached whole.
+    """
     _require(tables, "campaign")
-    eng = C.engagement(tables.tracking, tables.campaign, tables.contact).persist(StorageLevel.MEMORY_AND_DISK)
+    eng = C.engagement(tables.tracking, tables.campaign, tables.contact)
     base = out_dir.rstrip("/")
-    try:
-        board = C.campaign_leaderboard(tables.campaign)
-        write_table(C.leaderboard_report(board), f"{base}/campaign_leaderboard", fmt)
-        write_table(C.gender_engagement(eng), f"{base}/gender_engagement", fmt)
-        write_table(C.top_campaigns_per_activity(eng), f"{base}/top_campaigns_per_activity", fmt)
-        write_table(C.top_campaigns_per_category(eng), f"{base}/top_campaigns_per_category", fmt)
-        top = C.top_campaigns_gifts_7d(eng, tables.campaign)
-        write_table(top, f"{base}/top_campaigns_gifts_7d", fmt)
-        result = _written(tables.spark, f"{base}/top_campaigns_gifts_7d", fmt, top)
-        if personas is None:
-            log.warning("personas unavailable: opens by persona skipped")
-        else:
-            write_table(C.opens_by_persona(C.engagement_with_personas(eng, personas, persona_key)),
-                        f"{base}/opens_by_persona", fmt)
-    finally:
-        eng.unpersist()
-    return result
+    top = C.top_campaigns_gifts_7d(eng, tables.campaign)
+    outputs = [
+        (C.leaderboard_report(C.campaign_leaderboard(tables.campaign)), f"{base}/campaign_leaderboard"),
+        (C.gender_engagement(eng), f"{base}/gender_engagement"),
+        (C.top_campaigns_per_activity(eng), f"{base}/top_campaigns_per_activity"),
+        (C.top_campaigns_per_category(eng), f"{base}/top_campaigns_per_category"),
+        (top, f"{base}/top_campaigns_gifts_7d"),
+    ]
+    if personas is None:
+        log.warning("personas unavailable: opens by persona skipped")
+    else:
+        outputs.append((C.opens_by_persona(C.engagement_with_personas(eng, personas, persona_key)),
+                        f"{base}/opens_by_persona"))
+    write_tables(outputs, fmt, parallelism)
+    return _written(tables.spark, f"{base}/top_campaigns_gifts_7d", fmt, top)
 
 
 def church_report(tables: Tables, out_dir: str, as_of_year: int = CH.AS_OF_YEAR,
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet", parallelism: int = PARALLEL_WRITES) -> DataFrame:
     """Church job: writes donors gained per year, closed giving by year and by recent month;
     returns closed giving by year."""
     _require(tables, "church")
-    closed = CH.closed_gifts_with_accounts(tables.opportunity, tables.account).persist(StorageLevel.MEMORY_AND_DISK)
+    closed = CH.closed_gifts_with_accounts(tables.opportunity, tables.account)
     base = out_dir.rstrip("/")
-    try:
-        write_table(CH.donors_gained_per_year(tables.account), f"{base}/donors_gained_per_year", fmt)
-        by_year = CH.closed_giving_by_year(closed)
-        write_table(by_year, f"{base}/closed_giving_by_year", fmt)
-        result = _written(tables.spark, f"{base}/closed_giving_by_year", fmt, by_year)
-        write_table(CH.closed_giving_by_month(closed, as_of_year), f"{base}/closed_giving_by_month", fmt)
-    finally:
-        closed.unpersist()
-    return result
+    by_year = CH.closed_giving_by_year(closed)
+    write_tables([
+        (CH.donors_gained_per_year(tables.account), f"{base}/donors_gained_per_year"),
+        (by_year, f"{base}/closed_giving_by_year"),
+        (CH.closed_giving_by_month(closed, as_of_year), f"{base}/closed_giving_by_month"),
+    ], fmt, parallelism)
+    return _written(tables.spark, f"{base}/closed_giving_by_year", fmt, by_year)
 
 
 STATUS_SCHEMA = T.StructType([
@@ -129,32 +154,39 @@ STATUS_SCHEMA = T.StructType([
 
 
 def run_report(spark: SparkSession, data_dir: str, out_dir: str, as_of_year: int = P.AS_OF_YEAR,
-               report_year: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Run persona, campaign and church in that order; one status row per analysis.
-
-    Status is 'ok', 'skipped' (its column check failed, nothing written) or
-    'failed' (it raised); a failure never stops the later analyses. Personas
-    from the first job feed the campaign job's opens-by-persona table.
+               report_year: int | None = None, fmt: str = "parquet",
+               parallelism: int = PARALLEL_WRITES) -> DataFrame:
+    """Run persona, campaign and church; one status row per analysis.
+
+    Persona runs before campaign, whose opens-by-persona table reads the
+    classified donors the persona job wrote. Church depends on neither and runs
+    alongside them. Status is 'ok', 'skipped' (its column check failed, nothing
+    written) or 'failed' (it raised); a failure never stops the other analyses.
     """
     tables = Tables(spark, data_dir)
     base = out_dir.rstrip("/")
-    rows = []
-    personas = None
-    for analysis in ANALYSES:
-        missing = missing_columns(_inputs(tables, analysis), analysis)
-        if missing:
-            rows.append((analysis, "skipped", missing))
-            continue
+    missing = {a: missing_columns(_inputs(tables, a), a) for a in ANALYSES}
+
+    def attempt(analysis: str, job) -> tuple[str, str, list[str]]:
+        if missing[analysis]:
+            return analysis, "skipped", missing[analysis]
         try:
-            if analysis == "persona":
-                persona_report(tables, f"{base}/persona", as_of_year, report_year, fmt)
-                personas = read_personas(spark, f"{base}/persona/classified_donors", fmt)
-            elif analysis == "campaign":
-                campaign_report(tables, f"{base}/campaign", personas, fmt)
-            else:
-                church_report(tables, f"{base}/church", as_of_year, fmt)
-            rows.append((analysis, "ok", []))
+            job()
+            return analysis, "ok", []
         except Exception as exc:
             log.error("%s analysis failed: %s", analysis, exc)
-            rows.append((analysis, "failed", []))
+            return analysis, "failed", []
+
+    def church():
+        return attempt("church", lambda: church_report(tables, f"{base}/church", as_of_year, fmt, parallelism))
+
+    with ThreadPoolExecutor(max_workers=2 if parallelism > 1 else 1) as pool:
+        church_status = pool.submit(church)
+        persona = attempt("persona", lambda: persona_report(tables, f"{base}/persona", as_of_year, report_year,
+                                                            fmt, parallelism))
+        personas = (read_personas(spark, f"{base}/persona/classified_donors", fmt)
+                    if persona[1] == "ok" else None)
+        campaign = attempt("campaign", lambda: campaign_report(tables, f"{base}/campaign", personas, fmt,
+                                                               parallelism=parallelism))
+        rows = [persona, campaign, church_status.result()]
     return spark.createDataFrame(rows, STATUS_SCHEMA)
