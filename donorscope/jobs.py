@@ -176,9 +176,11 @@ def approx_persona_thresholds(spark, data_dir, accuracy: int = 10_000):
 def approx_donor_quantile_summary(spark, data_dir, accuracy: int = 10_000):
     value = _persona(_t(spark, data_dir)).value
     probs = [float(q) for q in P.SUMMARY_QUANTILES]
+    nulls = F.array_repeat(F.lit(None).cast("double"), len(probs))
     arrays = value.agg(
         F.array(*[F.lit(q) for q in probs]).alias("quantile"),
-        *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in P.SUMMARY_MEASURES])
+        *[F.coalesce(F.percentile_approx(F.col(c).cast("double"), probs, accuracy), nulls).alias(c)
+          for c in P.SUMMARY_MEASURES])
     zipped = arrays.select(F.inline(F.arrays_zip("quantile", *P.SUMMARY_MEASURES)))
     return zipped.select("quantile", *[F.col(c).cast("double").alias(c) for c in P.SUMMARY_MEASURES])
 
