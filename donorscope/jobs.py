@@ -443,3 +443,18 @@ def closed_giving_by_year_stream(spark, data_dir):
     stream = S.file_stream(spark, S.table_glob(data_dir, "opportunity"), "opportunity")
     S.start_closed_giving(stream, account, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return S.read_closed_giving(spark, f"{base}/table")
+
+
+# ---- further reports ---------------------------------------------------------
+
+def donor_retention_by_year(spark, data_dir):
+    return P.donor_retention_by_year(_persona(_t(spark, data_dir)).gifts)
+
+
+def persona_giving_by_year(spark, data_dir):
+    analysis = _persona(_t(spark, data_dir))
+    return P.persona_giving_by_year(analysis.gifts, analysis.donors)
+
+
+def campaign_engagement_rates(spark, data_dir):
+    return C.campaign_engagement_rates(_t(spark, data_dir).campaign)

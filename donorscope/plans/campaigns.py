@@ -364,3 +364,18 @@ def approx_distinct_openers(tracking: DataFrame, relative_sd: float = 0.01) -> D
                            & F.col("contact_id").isNotNull())
     return opens.groupBy("campaign_id").agg(
         F.approx_count_distinct("contact_id", relative_sd).cast("long").alias("openers"))
+
+
+def campaign_engagement_rates(campaign: DataFrame) -> DataFrame:
+    """Per campaign send: open, click, click-to-open and unsubscribe rates from its counters.
+
+    A rate is null when its denominator is null or zero.
+    """
+    def rate(num: str, den: str) -> F.Column:
+        return F.try_divide(F.col(num).cast("double"), F.when(F.col(den) != 0, F.col(den)))
+    return campaign.select(
+        "campaign_id", "campaign_name",
+        rate("num_opens", "num_recipients").alias("open_rate"),
+        rate("num_clicks", "num_recipients").alias("click_rate"),
+        rate("num_clicks", "num_opens").alias("click_to_open_rate"),
+        rate("num_unsubscribed", "num_recipients").alias("unsubscribe_rate"))

@@ -227,3 +227,11 @@ PERSONA_CAMPAIGN_ACTIVITY = "WITH" + WITH_PERSONAS + """
 SELECT persona, CASE WHEN activity = 'Unsubscribed' THEN 'Unsubscribed' ELSE 'Others' END AS activity_cat,
        count(*) AS events
 FROM ep WHERE persona IS NOT NULL GROUP BY 1, 2"""
+
+CAMPAIGN_ENGAGEMENT_RATES = """
+SELECT campaign_id, campaign_name,
+  CAST(num_opens AS DOUBLE) / nullif(num_recipients, 0) AS open_rate,
+  CAST(num_clicks AS DOUBLE) / nullif(num_recipients, 0) AS click_rate,
+  CAST(num_clicks AS DOUBLE) / nullif(num_opens, 0) AS click_to_open_rate,
+  CAST(num_unsubscribed AS DOUBLE) / nullif(num_recipients, 0) AS unsubscribe_rate
+FROM campaign"""

@@ -14,13 +14,14 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from donorscope.functions.cleaning import parse_amount
 from donorscope.functions.formatting import grouped_integer, shortened_id
 from donorscope.operators.bins import fixed_bin_counts
+from donorscope.operators.gaps import fill_period_gaps
 from donorscope.operators.ranking import RankedValues, with_percentile_ranks
 from donorscope.operators.topn import top_n_per_group
 
@@ -374,3 +375,48 @@ class PersonaAnalysis:
         q33, q67, med = self.thresholds
         ranked = self.percentile_ranks().where(F.col("dormancy_years").isNotNull())
         return persona_profiles(assign_personas(ranked, q33, q67, med)).drop("display_order", "description")
+
+
+def donor_retention_by_year(gifts: DataFrame) -> DataFrame:
+    """Donor retention per gift year: donors, first-time donors, donors retained from the year
+    before, donors lapsed since the year before, and the retention rate.
+
+    A donor is active in a year with at least one dated positive gift. Each
+    account's active years are reduced to one row per year first, so the
+    per-account window holds at most one row per calendar year however many
+    gifts the account makes. Years run from the first to the last active
+    year, gaps included.
+    """
+    active = (gifts.where((F.col("amount") > 0) & F.col("close_year").isNotNull() & F.col("account_id").isNotNull())
+              .select("account_id", F.col("close_year").alias("year")).distinct())
+    by_account = Window.partitionBy("account_id").orderBy("year")
+    marked = active.withColumns({"_prev": F.lag("year").over(by_account), "_next": F.lead("year").over(by_account)})
+    yearly = marked.groupBy("year").agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.count_if(F.col("_prev").isNull()).alias("new_donors"),
+        F.count_if(F.col("_prev") == F.col("year") - 1).alias("retained"))
+    lapses = (marked.where(F.col("_next").isNull() | (F.col("_next") > F.col("year") + 1))
+              .groupBy((F.col("year") + 1).alias("year")).agg(F.count(F.lit(1)).alias("lapsed")))
+    combined = (yearly.join(lapses, "year", "full")
+                .select("year", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                  for c in ("donors", "new_donors", "retained", "lapsed")]))
+    filled = fill_period_gaps(combined, "year", ["donors", "new_donors", "retained", "lapsed"])
+    # The calendar-bounded series (one row per year) is small enough for unpartitioned windows.
+    with_prev = filled.withColumns({
+        "_prev_donors": F.lag("donors").over(Window.orderBy("year")),
+        "_last": F.max(F.when(F.col("donors") > 0, F.col("year"))).over(Window.partitionBy()),
+    })
+    return with_prev.where(F.col("year") <= F.col("_last")).select(
+        "year", "donors", "new_donors", "retained", "lapsed",
+        F.try_divide(F.col("retained").cast("double"),
+                     F.when(F.col("_prev_donors") > 0, F.col("_prev_donors"))).alias("retention_rate"))
+
+
+def persona_giving_by_year(gifts: DataFrame, donors: DataFrame) -> DataFrame:
+    """Giving per persona and gift year: gift rows, distinct donors and total amount."""
+    labelled = donors.where(F.col("account_id").isNotNull()).select("account_id", "persona")
+    joined = gifts.where(F.col("close_year").isNotNull() & F.col("account_id").isNotNull()).join(labelled, "account_id")
+    return joined.groupBy("persona", F.col("close_year").alias("year")).agg(
+        F.count(F.lit(1)).alias("gifts"),
+        F.count_distinct("account_id").alias("donors"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount_total"))

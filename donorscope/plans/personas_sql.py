@@ -235,3 +235,29 @@ CHURCH_PERSONA_MIX = "WITH" + DONORS + f""",
 flags AS (SELECT account_id, {IS_CHURCH} AS is_church FROM account)
 SELECT d.persona, f.is_church, count(*) AS donors, CAST(sum(d.amount_total) AS DECIMAL(38,2)) AS amount_total
 FROM donors d JOIN flags f ON f.account_id = d.account_id GROUP BY d.persona, f.is_church"""
+
+DONOR_RETENTION_BY_YEAR = "WITH" + GIFTS + """,
+active AS (SELECT DISTINCT account_id, close_year AS year FROM gifts
+           WHERE amount > 0 AND close_year IS NOT NULL AND account_id IS NOT NULL),
+firsts AS (SELECT account_id, min(year) AS first_year FROM active GROUP BY account_id),
+span AS (SELECT CAST(range AS INTEGER) AS year FROM range((SELECT min(year) FROM active), (SELECT max(year) FROM active) + 1)),
+counts AS (
+  SELECT s.year,
+    (SELECT count(*) FROM active a WHERE a.year = s.year) AS donors,
+    (SELECT count(*) FROM firsts f WHERE f.first_year = s.year) AS new_donors,
+    (SELECT count(*) FROM active a JOIN active b ON b.account_id = a.account_id AND b.year = a.year - 1
+      WHERE a.year = s.year) AS retained,
+    (SELECT count(*) FROM active b WHERE b.year = s.year - 1
+      AND NOT EXISTS (SELECT 1 FROM active a WHERE a.account_id = b.account_id AND a.year = s.year)) AS lapsed
+  FROM span s
+)
+SELECT year, donors, new_donors, retained, lapsed,
+  CASE WHEN lag(donors) OVER (ORDER BY year) > 0 THEN CAST(retained AS DOUBLE) / lag(donors) OVER (ORDER BY year) END
+    AS retention_rate
+FROM counts"""
+
+PERSONA_GIVING_BY_YEAR = "WITH" + DONORS + """
+SELECT d.persona, g.close_year AS year, count(*) AS gifts, count(DISTINCT g.account_id) AS donors,
+       CAST(coalesce(sum(g.amount), 0) AS DECIMAL(38,2)) AS amount_total
+FROM gifts g JOIN donors d ON d.account_id = g.account_id
+WHERE g.close_year IS NOT NULL GROUP BY d.persona, g.close_year"""

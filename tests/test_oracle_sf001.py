@@ -77,6 +77,9 @@ CASES = {
     "engagement_with_personas": CS.ENGAGEMENT_WITH_PERSONAS,
     "opens_by_persona": CS.OPENS_BY_PERSONA,
     "persona_campaign_activity": CS.PERSONA_CAMPAIGN_ACTIVITY,
+    "donor_retention_by_year": PS.DONOR_RETENTION_BY_YEAR,
+    "persona_giving_by_year": PS.PERSONA_GIVING_BY_YEAR,
+    "campaign_engagement_rates": CS.CAMPAIGN_ENGAGEMENT_RATES,
 }
 
 
