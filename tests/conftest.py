@@ -72,11 +72,11 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_rows: list[tuple], columns: list[str], oracle_cols: list[str], oracle_rows: list[tuple]):
+def assert_same_rows(spark_rows: list[tuple], columns: list[str], expected_cols: list[str], expected_rows: list[tuple]):
     """Rows equal as multisets, floats compared with a small tolerance."""
-    assert [c.lower() for c in columns] == [c.lower() for c in oracle_cols], (columns, oracle_cols)
+    assert [c.lower() for c in columns] == [c.lower() for c in expected_cols], (columns, expected_cols)
     left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
-    right = sorted((tuple(_norm(v) for v in r) for r in oracle_rows), key=_key)
+    right = sorted((tuple(_norm(v) for v in r) for r in expected_rows), key=_key)
     assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
     for a, b in zip(left, right):
         assert all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
