@@ -38,7 +38,7 @@ class InputContractError(ValueError):
         self.missing = missing
 
 
-PARALLEL_WRITES = 4
+PARALLEL_WRITES = 6
 
 
 def write_tables(outputs: list[tuple[DataFrame, str]], fmt: str, parallelism: int = PARALLEL_WRITES) -> None:
@@ -53,8 +53,12 @@ def write_tables(outputs: list[tuple[DataFrame, str]], fmt: str, parallelism: in
             write_table(df, path, fmt)
         return
     with ThreadPoolExecutor(max_workers=min(parallelism, len(outputs))) as pool:
-        for future in [pool.submit(write_table, df, path, fmt) for df, path in outputs]:
-            future.result()
+        _wait([pool.submit(write_table, df, path, fmt) for df, path in outputs])
+
+
+def _wait(futures) -> None:
+    for future in futures:
+        future.result()
 
 
 def _written(spark: SparkSession, path: str, fmt: str, computed: DataFrame) -> DataFrame:
@@ -78,21 +82,30 @@ def persona_report(tables: Tables, out_dir: str, as_of_year: int = P.AS_OF_YEAR,
                    report_year: int | None = None, fmt: str = "parquet",
                    parallelism: int = PARALLEL_WRITES) -> DataFrame:
     """Persona job: writes the quantile summary, classified donors, potential donors,
-    enriched accounts and address counts; returns the classified donors."""
+    enriched accounts and address counts; returns the classified donors.
+
+    Tables that do not depend on the persona thresholds are written while the
+    thresholds are being computed.
+    """
     _require(tables, "persona")
     analysis = P.PersonaAnalysis(tables.opportunity, as_of_year, report_year)
     analysis.summary.persist(StorageLevel.MEMORY_AND_DISK)
     base = out_dir.rstrip("/")
+    workers = max(1, parallelism)
     try:
-        analysis.thresholds
-        classified = analysis.classified_donors().select(*CLASSIFIED_COLUMNS)
-        write_tables([
-            (analysis.quantile_summary(), f"{base}/quantile_summary"),
-            (classified, f"{base}/classified_donors"),
-            (analysis.potential, f"{base}/potential_donors"),
-            (P.accounts_with_personas(tables.account, analysis.donors), f"{base}/enriched_accounts"),
-            (P.address_distribution(tables.address), f"{base}/address_counts"),
-        ], fmt, parallelism)
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            early = [pool.submit(write_table, P.address_distribution(tables.address), f"{base}/address_counts", fmt),
+                     pool.submit(write_table, analysis.potential, f"{base}/potential_donors", fmt)]
+            if workers == 1:
+                _wait(early)
+            analysis.thresholds
+            classified = analysis.classified_donors().select(*CLASSIFIED_COLUMNS)
+            later = [pool.submit(write_table, df, path, fmt) for df, path in [
+                (analysis.quantile_summary(), f"{base}/quantile_summary"),
+                (classified, f"{base}/classified_donors"),
+                (P.accounts_with_personas(tables.account, analysis.donors), f"{base}/enriched_accounts"),
+            ]]
+            _wait(early + later)
         result = _written(tables.spark, f"{base}/classified_donors", fmt, classified)
     finally:
         analysis.unpersist()
