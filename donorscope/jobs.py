@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorscope.functions.cleaning import parse_amount
+from donorscope.operators.topn import distinct_labels
 from donorscope.plans import audit as AU
 from donorscope.plans import campaigns as C
 from donorscope.plans import churches as CH
@@ -229,7 +230,7 @@ def giving_series_report(spark, data_dir):
 
 
 def distinct_record_types(spark, data_dir):
-    return _t(spark, data_dir).account.select("record_type").distinct()
+    return distinct_labels(_t(spark, data_dir).account, "record_type")
 
 
 def church_report(spark, data_dir):
@@ -253,7 +254,7 @@ def activity_categories(spark, data_dir):
 
 
 def distinct_activities(spark, data_dir):
-    return _t(spark, data_dir).tracking.select("activity").distinct()
+    return distinct_labels(_t(spark, data_dir).tracking, "activity")
 
 
 def engagement_cohort_filter(spark, data_dir):

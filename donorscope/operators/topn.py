@@ -28,3 +28,8 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= n)
+
+
+def distinct_labels(df: DataFrame, col: str) -> DataFrame:
+    """The distinct values of a label column, compared exactly, null kept as one row."""
+    return df.select(col).distinct()

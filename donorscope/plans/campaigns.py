@@ -174,14 +174,26 @@ def top_campaigns_by_count(eng: DataFrame, n: int = TOP_PER_ACTIVITY) -> DataFra
         "activity_cat", "rank", "campaign_id", "events")
 
 
+def filter_engagement(eng: DataFrame, activities: list[str] | None = None,
+                      genders: list[str] | None = None) -> DataFrame:
+    """Events whose activity and gender are among the given labels (exact, case-sensitive);
+    ``None`` keeps every value of that column."""
+    out = eng
+    if activities is not None:
+        out = out.where(F.col("activity").isin(*activities))
+    if genders is not None:
+        out = out.where(F.col("gender").isin(*genders))
+    return out
+
+
 def gender_cohort(eng: DataFrame) -> DataFrame:
     """Events of contacts whose gender is exactly 'Male' or 'Female'."""
-    return eng.where(F.col("gender").isin(*COHORT_GENDERS))
+    return filter_engagement(eng, genders=list(COHORT_GENDERS))
 
 
 def engagement_cohort_filter(eng: DataFrame) -> DataFrame:
     """Opened events of contacts recorded exactly as 'Male' or 'Female'."""
-    return gender_cohort(eng).where(F.col("activity") == OPENED)
+    return filter_engagement(eng, activities=[OPENED], genders=list(COHORT_GENDERS))
 
 
 def _rounded_mean(col: str) -> F.Column:
