@@ -152,3 +152,13 @@ def test_approx_distinct_openers_error(spark, sf001):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= (2 if v < 40 else 0.05 * v)
+
+
+def test_csv_report_run_feeds_personas_through_files(spark, sf0001):
+    out = tempfile.mkdtemp()
+    status = {r.analysis: r.status for r in R.run_report(spark, sf0001, out, fmt="csv").collect()}
+    assert status == {"persona": "ok", "campaign": "ok", "church": "ok"}
+    classified = spark.read.option("header", True).csv(os.path.join(out, "persona", "classified_donors"))
+    assert "persona" in classified.columns and classified.count() > 0
+    opens = spark.read.option("header", True).csv(os.path.join(out, "campaign", "opens_by_persona"))
+    assert set(opens.columns) == {"persona", "opened_events"}
