@@ -162,3 +162,17 @@ def test_csv_report_run_feeds_personas_through_files(spark, sf0001):
     assert "persona" in classified.columns and classified.count() > 0
     opens = spark.read.option("header", True).csv(os.path.join(out, "campaign", "opens_by_persona"))
     assert set(opens.columns) == {"persona", "opened_events"}
+
+
+def test_load_audit_counts_match_the_tables(spark, sf001):
+    audit = {(r.analysis, r.stage, r.metric): r.value for r in jobs.load_audit(spark, sf001).collect()}
+    gifts = pd.read_parquet(os.path.join(sf001, "opportunity.parquet"))
+    tracking = pd.read_parquet(os.path.join(sf001, "tracking.parquet"))
+    assert audit[("church", "gifts", "rows")] == len(gifts)
+    assert audit[("church", "gifts", "null_account_id")] == int(gifts.account_id.isna().sum())
+    assert audit[("campaign", "tracking", "rows")] == len(tracking)
+    assert audit[("campaign", "engagement", "rows")] == len(tracking)
+    closed = jobs.closed_gifts_with_accounts(spark, sf001)
+    assert audit[("church", "closed_gifts_with_accounts", "rows")] == closed.count()
+    unparsed = jobs.gift_amount_normalize(spark, sf001).where("amount_value IS NULL AND trim(amount) <> ''").count()
+    assert audit[("church", "gifts", "unparsed_amount")] == unparsed
