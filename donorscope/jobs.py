@@ -428,7 +428,7 @@ def tracking_dedup_stream(spark, data_dir):
     base = scratch_path(spark, "tracking_dedup_stream")
     stream = S.file_stream(spark, S.table_glob(data_dir, "tracking"), "tracking")
     S.start_tracking_dedup(stream, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    return S.read_tracking_dedup(spark, f"{base}/table")
 
 
 def campaign_daily_activity_stream(spark, data_dir):

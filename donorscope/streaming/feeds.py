@@ -1,18 +1,16 @@
 """Streaming jobs: de-duplicated activity feed, daily campaign activity, closed giving by year.
 
-Sources are file streams with the fixed canonical schema. Sinks are written
-so a restart from the checkpoint never counts a row twice:
-
-* the de-duplicated feed uses the file sink, which commits each micro-batch
-  exactly once;
-* aggregates use ``foreachBatch`` and write each micro-batch's partial
-  result to its own ``epoch=<id>`` folder with overwrite, so a replayed
-  batch replaces its own output. Readers add the partials per key.
-
-Repeated rows are exact copies, sync time included, so de-duplication keys on
-all columns with a watermark on ``synced_at``; the watermark bounds the
-de-duplication state, and activity that arrives weeks after it happened is
-still counted because lateness is measured on sync time, not activity time.
+Sources are file streams with the fixed canonical schema. Each micro-batch is
+handled in ``foreachBatch`` and writes its output to its own ``epoch=<id>``
+folder with overwrite, so a replayed batch after a stop replaces its own
+output and nothing is counted twice. Readers combine the epoch folders.
+
+De-duplication needs no watermark, so no row is ever dropped for arriving
+late: a batch is first made distinct (copies collapse map-side), then
+anti-joined, nulls equal to nulls, with the rows earlier epochs kept. That
+lookup reads only earlier rows inside the batch's sync-time range, which the
+Parquet scan prunes by row-group statistics; repeats arrive shortly after
+the rows they copy, so the range stays narrow.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from donorscope.plans.churches import SEGMENTS, SERIES_TOTAL, closed_gifts_with_
 from donorscope.sources.schemas import SCHEMAS
 
 TRACKING_COLUMNS = tuple(f.name for f in SCHEMAS["tracking"].fields)
-DEDUP_DELAY = "2 days"
+TRACKING_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["tracking"].fields)
 
 
 def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,17 +39,6 @@ def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop exact repeated rows (all columns equal, nulls equal to nulls).
-
-    Watermarks need a zoned timestamp, so the sync time is also carried as
-    one; it is a function of ``synced_at`` and so changes no comparison.
-    """
-    timed = stream.withColumn("_synced_ts", F.col("synced_at").cast("timestamp"))
-    return (timed.withWatermark("_synced_ts", delay)
-            .dropDuplicates([*TRACKING_COLUMNS, "_synced_ts"]).drop("_synced_ts"))
-
-
 def table_glob(data_dir: str, table: str) -> str:
     """A glob matching ``<table>.parquet`` in ``data_dir``, whether it is one file or a folder."""
     return f"{data_dir.rstrip('/')}/{table}.parque[t]"
@@ -63,14 +50,46 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def start_tracking_dedup(stream: DataFrame, sink_path: str, checkpoint_path: str,
-                         available_now: bool = True, delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """Append each distinct activity row once to a Parquet table at ``sink_path``."""
-    writer = (deduplicated(stream, delay).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_path).option("path", sink_path))
+def _epochs_before(spark: SparkSession, table_path: str, epoch_id: int, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(table_path).where(F.col("epoch") < epoch_id).drop("epoch")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def new_distinct_rows(batch: DataFrame, table_path: str, epoch_id: int) -> DataFrame:
+    """Rows of ``batch`` that neither repeat each other nor a row kept by an earlier epoch."""
+    spark = batch.sparkSession
+    distinct = batch.select(*TRACKING_COLUMNS).dropDuplicates()
+    bounds = distinct.agg(F.min("synced_at").alias("lo"), F.max("synced_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return distinct
+    seen = (_epochs_before(spark, table_path, epoch_id, TRACKING_DDL)
+            .where(F.col("synced_at").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))))
+    same = None
+    for c in TRACKING_COLUMNS:
+        cond = distinct[c].eqNullSafe(seen[c])
+        same = cond if same is None else same & cond
+    return distinct.join(seen, same, "left_anti")
+
+
+def start_tracking_dedup(stream: DataFrame, table_path: str, checkpoint_path: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Append each distinct activity row once to the table at ``table_path``."""
+    base = table_path.rstrip("/")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        new_distinct_rows(batch, base, epoch_id).write.mode("overwrite").parquet(f"{base}/epoch={epoch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
     return _run(writer, available_now)
 
 
+def read_tracking_dedup(spark: SparkSession, table_path: str) -> DataFrame:
+    """The de-duplicated activity rows kept so far."""
+    return _epochs_before(spark, table_path, 2**62, TRACKING_DDL).select(*TRACKING_COLUMNS)
+
+
 def daily_activity_counts(events: DataFrame) -> DataFrame:
     """Rows per (campaign, calendar day of activity, activity) for events with both set."""
     keyed = events.where(F.col("campaign_id").isNotNull() & F.col("activity_date").isNotNull())
@@ -78,6 +97,27 @@ def daily_activity_counts(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
+def start_daily_activity(stream: DataFrame, table_path: str, checkpoint_path: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep per-campaign daily activity counts from the feed, repeated rows counted once.
+
+    ``table_path`` holds two folders: ``rows`` (the distinct rows each epoch
+    added) and ``counts`` (each epoch's counts of those rows). Both are
+    derived from the same anti-join, which ignores the epoch being written,
+    so a replay rewrites both identically.
+    """
+    base = table_path.rstrip("/")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        rows_path = f"{base}/rows/epoch={epoch_id}"
+        new_distinct_rows(batch, f"{base}/rows", epoch_id).write.mode("overwrite").parquet(rows_path)
+        added = batch.sparkSession.read.parquet(rows_path)
+        daily_activity_counts(added).write.mode("overwrite").parquet(f"{base}/counts/epoch={epoch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
+    return _run(writer, available_now)
+
+
 def _epoch_writer(table_path: str, partial):
     base = table_path.rstrip("/")
 
@@ -86,15 +126,6 @@ def _epoch_writer(table_path: str, partial):
     return write
 
 
-def start_daily_activity(stream: DataFrame, table_path: str, checkpoint_path: str,
-                         available_now: bool = True, delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """Keep per-campaign daily activity counts from the feed, repeats counted once."""
-    writer = (deduplicated(stream, delay).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_epoch_writer(table_path, daily_activity_counts)))
-    return _run(writer, available_now)
-
-
 def _read_partials(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(table_path)
@@ -104,7 +135,7 @@ def _read_partials(spark: SparkSession, table_path: str, schema: str) -> DataFra
 
 def read_daily_activity(spark: SparkSession, table_path: str) -> DataFrame:
     """The daily activity table: partial counts of all committed micro-batches added per key."""
-    partials = _read_partials(spark, table_path,
+    partials = _read_partials(spark, f"{table_path.rstrip('/')}/counts",
                               "campaign_id string, activity_day date, activity string, events bigint")
     return partials.groupBy("campaign_id", "activity_day", "activity").agg(
         F.sum("events").cast("long").alias("events"))

@@ -43,7 +43,22 @@ def test_tracking_dedup_survives_restart(spark, sf0001):
     S.start_tracking_dedup(stream, f"{out}/t", f"{out}/ck").awaitTermination()
     _write_parts(rows.iloc[1200:], "tracking", src, [], start=10)
     S.start_tracking_dedup(S.file_stream(spark, src, "tracking", 1), f"{out}/t", f"{out}/ck").awaitTermination()
-    got = spark.read.parquet(f"{out}/t")
+    got = S.read_tracking_dedup(spark, f"{out}/t")
+    want = spark.read.parquet(f"{sf0001}/tracking.parquet").distinct()
+    assert_same_rows([tuple(r) for r in got.collect()], got.columns, want.columns, [tuple(r) for r in want.collect()])
+
+
+def test_rows_synced_long_before_earlier_batches_are_kept(spark, sf0001):
+    rows = _frame(spark, sf0001, "tracking").sort_values("synced_at", kind="stable").reset_index(drop=True)
+    old = rows.iloc[:30]
+    # The oldest rows arrive again, and also for the first time, after the newest ones.
+    late = pd.concat([rows.iloc[:10], rows.iloc[30:60]], ignore_index=True)
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write_parts(pd.concat([old, rows.iloc[60:]], ignore_index=True), "tracking", src, [500])
+    _write_parts(rows.iloc[30:60], "tracking", src, [], start=10)
+    _write_parts(late, "tracking", src, [], start=20)
+    S.start_tracking_dedup(S.file_stream(spark, src, "tracking", 1), f"{out}/t", f"{out}/ck").awaitTermination()
+    got = S.read_tracking_dedup(spark, f"{out}/t")
     want = spark.read.parquet(f"{sf0001}/tracking.parquet").distinct()
     assert_same_rows([tuple(r) for r in got.collect()], got.columns, want.columns, [tuple(r) for r in want.collect()])
 
