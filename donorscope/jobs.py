@@ -459,3 +459,7 @@ def persona_giving_by_year(spark, data_dir):
 
 def campaign_engagement_rates(spark, data_dir):
     return C.campaign_engagement_rates(_t(spark, data_dir).campaign)
+
+
+def persona_transitions(spark, data_dir):
+    return P.persona_transitions(_persona(_t(spark, data_dir)).gifts, AS_OF_YEAR)

@@ -315,10 +315,17 @@ class PersonaAnalysis:
     year) and the year before it are the comparison years. Neither reads the clock.
     """
 
-    def __init__(self, opportunity: DataFrame, as_of_year: int = AS_OF_YEAR, report_year: int | None = None):
+    def __init__(self, opportunity: DataFrame | None, as_of_year: int = AS_OF_YEAR, report_year: int | None = None,
+                 gifts: DataFrame | None = None):
         self.as_of_year = as_of_year
         self.report_year = report_year if report_year is not None else as_of_year
-        self.gifts = gift_close_periods(opportunity)
+        self.gifts = gifts if gifts is not None else gift_close_periods(opportunity)
+
+    @classmethod
+    def from_gifts(cls, gifts: DataFrame, as_of_year: int = AS_OF_YEAR,
+                   report_year: int | None = None) -> "PersonaAnalysis":
+        """The analysis over already prepared gifts (``gift_close_periods`` rows)."""
+        return cls(None, as_of_year, report_year, gifts)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -420,3 +427,23 @@ def persona_giving_by_year(gifts: DataFrame, donors: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("gifts"),
         F.count_distinct("account_id").alias("donors"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount_total"))
+
+
+def gifts_as_of(gifts: DataFrame, year: int) -> DataFrame:
+    """Gifts known at the end of ``year``: those closed in or before it, and undated ones."""
+    return gifts.where(F.col("close_year").isNull() | (F.col("close_year") <= year))
+
+
+def persona_transitions(gifts: DataFrame, year: int = AS_OF_YEAR) -> DataFrame:
+    """How labelled donors move between personas from the end of ``year - 1`` to the end of ``year``.
+
+    Each snapshot labels donors from the gifts known at its year end, measured at
+    that year. One row per (persona_before, persona_after) pair present, null
+    meaning the account was not a labelled donor in that snapshot.
+    """
+    def snapshot(y: int, name: str) -> DataFrame:
+        analysis = PersonaAnalysis.from_gifts(gifts_as_of(gifts, y), y)
+        return analysis.donors.where(F.col("account_id").isNotNull()).select(
+            "account_id", F.col("persona").alias(name))
+    pairs = snapshot(year - 1, "persona_before").join(snapshot(year, "persona_after"), "account_id", "full")
+    return pairs.groupBy("persona_before", "persona_after").agg(F.count(F.lit(1)).alias("donors"))

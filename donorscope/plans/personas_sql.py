@@ -261,3 +261,33 @@ SELECT d.persona, g.close_year AS year, count(*) AS gifts, count(DISTINCT g.acco
        CAST(coalesce(sum(g.amount), 0) AS DECIMAL(38,2)) AS amount_total
 FROM gifts g JOIN donors d ON d.account_id = g.account_id
 WHERE g.close_year IS NOT NULL GROUP BY d.persona, g.close_year"""
+
+
+def _snapshot(year: int, name: str) -> str:
+    """Labelled donors from gifts closed by the end of ``year`` (or undated), measured at that year."""
+    return f"""
+s{year} AS (
+  SELECT account_id, min(amount) AS amount_min, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount_total,
+         {year} - max(close_year) AS dormancy_years
+  FROM gifts WHERE close_year IS NULL OR close_year <= {year} GROUP BY account_id
+),
+v{year} AS (SELECT * FROM s{year} WHERE amount_total > 0),
+t{year} AS (SELECT quantile_cont(CAST(amount_total AS DOUBLE), 0.33) AS q33,
+                   quantile_cont(CAST(amount_total AS DOUBLE), 0.67) AS q67,
+                   quantile_cont(CAST(dormancy_years AS DOUBLE), 0.5) AS med FROM v{year}),
+p{year} AS (
+  SELECT v.account_id,
+    CASE WHEN v.dormancy_years < t.med THEN
+           CASE WHEN v.amount_total <= t.q33 THEN 'Yara' WHEN v.amount_total >= t.q67 THEN 'Gary' ELSE 'Ryan' END
+         ELSE
+           CASE WHEN v.amount_total <= t.q33 THEN 'Beth' WHEN v.amount_total >= t.q67 THEN 'Laura' ELSE 'Peter' END
+    END AS {name}
+  FROM v{year} v, t{year} t WHERE v.dormancy_years IS NOT NULL AND v.account_id IS NOT NULL
+)"""
+
+
+PERSONA_TRANSITIONS = "WITH" + GIFTS + "," + _snapshot(2023, "persona_before") + "," \
+    + _snapshot(2024, "persona_after") + """
+SELECT p2023.persona_before, p2024.persona_after, count(*) AS donors
+FROM p2023 FULL JOIN p2024 ON p2023.account_id = p2024.account_id
+GROUP BY 1, 2"""

@@ -80,6 +80,7 @@ CASES = {
     "donor_retention_by_year": PS.DONOR_RETENTION_BY_YEAR,
     "persona_giving_by_year": PS.PERSONA_GIVING_BY_YEAR,
     "campaign_engagement_rates": CS.CAMPAIGN_ENGAGEMENT_RATES,
+    "persona_transitions": PS.PERSONA_TRANSITIONS,
 }
 
 
