@@ -10,6 +10,10 @@ new folder under the session's checkpoint root.
 Dates are fixed by parameters, never by the clock: ages and dormancy are
 measured at ``AS_OF_YEAR`` and the comparison years are that year and the
 one before.
+
+Persona entry points cache the value-donor table and its distinct-value
+counts, which their lazy results keep reading; ``spark.catalog.clearCache()``
+releases them once the results have been used.
 """
 
 from __future__ import annotations
