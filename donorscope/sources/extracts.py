@@ -82,10 +82,14 @@ def read_csv_extract(spark: SparkSession, path: str, table: str, multiline: bool
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Load a table from ``data_dir``: ``<table>.parquet`` or, failing that, its CSV export."""
+    """Load a table from ``data_dir``: ``<table>.parquet`` or, failing that, its CSV export.
+
+    Either way canonical columns end up with the table's fixed types; a column
+    already of that type is left untouched, so typed Parquet reads unchanged.
+    """
     base = data_dir.rstrip("/")
     try:
-        return canonical_columns(spark.read.parquet(f"{base}/{table}.parquet"), table)
+        return type_columns(canonical_columns(spark.read.parquet(f"{base}/{table}.parquet"), table), table)
     except AnalysisException:
         return read_csv_extract(spark, f"{base}/{EXTRACT_FILES[table]}", table)
 
