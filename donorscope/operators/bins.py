@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from donorscope.operators.literals import literal_frame
+
 
 def equal_width_edges(lo: float, hi: float, bins: int = 10) -> list[float]:
     """Edges of ``bins`` equal-width, right-closed intervals covering [lo, hi].
@@ -74,7 +76,7 @@ def bin_table(spark: SparkSession, edges_by_measure: dict[str, Sequence[float]])
             for m, e in edges_by_measure.items() for i in range(len(e) - 1)]
     schema = T.StructType([T.StructField("measure", T.StringType()), T.StructField("bin", T.IntegerType()),
                            T.StructField("bin_lo", T.DoubleType()), T.StructField("bin_hi", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    return literal_frame(spark, rows, schema)
 
 
 def half_open_bin(value: Column, edges: Sequence[float]) -> Column:

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorscope.operators.literals import literal_frame
 from donorscope.sources.schemas import SCHEMAS
 
 GIFT_COLUMNS = tuple(f.name for f in SCHEMAS["opportunity"].fields)
@@ -66,5 +67,5 @@ def merge_gift_versions(spark: SparkSession, table_path: str, updates: DataFrame
     combined = incoming if current is None else current.select(*GIFT_COLUMNS).unionByName(incoming)
     next_version = 1 if version is None else version + 1
     latest_versions(combined).write.mode("overwrite").parquet(f"{base}/version={next_version}")
-    spark.createDataFrame([(next_version,)], "version int").write.mode("append").parquet(f"{base}/manifest")
+    literal_frame(spark, [(next_version,)], "version int").write.mode("append").parquet(f"{base}/manifest")
     return spark.read.parquet(f"{base}/version={next_version}")

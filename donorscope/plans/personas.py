@@ -22,6 +22,7 @@ from donorscope.functions.cleaning import parse_amount
 from donorscope.functions.formatting import grouped_integer, shortened_id
 from donorscope.operators.bins import fixed_bin_counts
 from donorscope.operators.gaps import fill_period_gaps
+from donorscope.operators.literals import literal_frame
 from donorscope.operators.ranking import RankedValues, with_percentile_ranks
 from donorscope.operators.topn import top_n_per_group
 
@@ -366,7 +367,7 @@ class PersonaAnalysis:
     def thresholds_frame(self) -> DataFrame:
         q33, q67, med = self.thresholds
         schema = "q33 double, q67 double, median_dormancy double"
-        return self.gifts.sparkSession.createDataFrame([(q33, q67, med)], schema)
+        return literal_frame(self.gifts.sparkSession, [(q33, q67, med)], schema)
 
     @cached_property
     def donors(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from donorscope.operators.literals import literal_frame
 from donorscope.plans import campaigns as C
 from donorscope.plans import churches as CH
 from donorscope.plans import personas as P
@@ -202,4 +203,4 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str, as_of_year: int
         campaign = attempt("campaign", lambda: campaign_report(tables, f"{base}/campaign", personas, fmt,
                                                                parallelism=parallelism))
         rows = [persona, campaign, church_status.result()]
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+    return literal_frame(spark, rows, STATUS_SCHEMA)

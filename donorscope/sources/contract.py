@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from donorscope.operators.literals import literal_frame
 from donorscope.sources.schemas import ANALYSES, REQUIRED_COLUMNS
 
 CHECK_SCHEMA = T.StructType([
@@ -47,4 +48,4 @@ def missing_columns(tables: dict[str, DataFrame | None], analysis: str) -> list[
 def check_contract(spark: SparkSession, tables: dict[str, DataFrame | None],
                    analyses: tuple[str, ...] = ANALYSES) -> DataFrame:
     """The contract check as a DataFrame with columns analysis, table_name, column_name, status."""
-    return spark.createDataFrame(contract_rows(tables, analyses), CHECK_SCHEMA)
+    return literal_frame(spark, contract_rows(tables, analyses), CHECK_SCHEMA)

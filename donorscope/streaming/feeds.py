@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from donorscope.operators.gaps import fill_period_gaps
+from donorscope.operators.literals import literal_frame
 from donorscope.plans.churches import SEGMENTS, SERIES_TOTAL, closed_gifts_with_accounts
 from donorscope.sources.schemas import SCHEMAS
 
@@ -54,7 +55,7 @@ def _epochs_before(spark: SparkSession, table_path: str, epoch_id: int, schema:
     try:
         return spark.read.parquet(table_path).where(F.col("epoch") < epoch_id).drop("epoch")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
 
 
 def new_distinct_rows(batch: DataFrame, table_path: str, epoch_id: int) -> DataFrame:
@@ -130,7 +131,7 @@ def _read_partials(spark: SparkSession, table_path: str, schema: str) -> DataFra
     try:
         return spark.read.parquet(table_path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
 
 
 def read_daily_activity(spark: SparkSession, table_path: str) -> DataFrame:
