@@ -176,3 +176,15 @@ def test_load_audit_counts_match_the_tables(spark, sf001):
     assert audit[("church", "closed_gifts_with_accounts", "rows")] == closed.count()
     unparsed = jobs.gift_amount_normalize(spark, sf001).where("amount_value IS NULL AND trim(amount) <> ''").count()
     assert audit[("church", "gifts", "unparsed_amount")] == unparsed
+
+
+def test_persona_job_writes_nothing_when_columns_are_missing(spark, sf0001):
+    folder = _copy_dir(sf0001)
+    os.remove(os.path.join(folder, "address.parquet"))
+    (spark.read.parquet(os.path.join(sf0001, "address.parquet")).drop("state")
+     .write.parquet(os.path.join(folder, "address.parquet")))
+    out = tempfile.mkdtemp()
+    with pytest.raises(R.InputContractError) as err:
+        R.persona_report(Tables(spark, folder), os.path.join(out, "persona"))
+    assert err.value.missing == ["address.state"]
+    assert not os.path.exists(os.path.join(out, "persona"))
