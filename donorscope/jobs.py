@@ -392,7 +392,7 @@ def approx_distinct_openers(spark, data_dir):
 
 def campaign_report(spark, data_dir):
     t = _t(spark, data_dir)
-    return R.campaign_report(t, scratch_path(spark, "campaign_report"), _persona(t).donors)
+    return R.campaign_report(t, scratch_path(spark, "campaign_report"), lambda: _persona(t).donors)
 
 
 # ---- whole runs, loading and data quality ------------------------------------

@@ -9,6 +9,7 @@ in that order, isolates failures and returns one status row per analysis.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -114,15 +115,18 @@ def persona_report(tables: Tables, out_dir: str, as_of_year: int = P.AS_OF_YEAR,
     return result
 
 
-def campaign_report(tables: Tables, out_dir: str, personas: DataFrame | None = None,
+def campaign_report(tables: Tables, out_dir: str,
+                    personas: DataFrame | Callable[[], DataFrame] | None = None,
                     fmt: str = "parquet", persona_key: str = "account_id",
                     parallelism: int = PARALLEL_WRITES) -> DataFrame:
     """Campaign job: writes the leaderboard, gender engagement, top campaigns per activity
     and per category, the seven-day leaderboard and, when personas are given, opens by
     persona; returns the five highest-performing campaigns with their seven-day gift totals.
 
-    Each output reads only the engagement columns it needs, so the event table
-    is not cached whole.
+    ``personas`` is a labelled-donor table, or a function producing one (it is
+    then called alongside the other writes, since labelling donors runs jobs of
+    its own). Each output reads only the engagement columns it needs, so the
+    event table is not cached whole.
     """
     _require(tables, "campaign")
     eng = C.engagement(tables.tracking, tables.campaign, tables.contact)
@@ -135,12 +139,20 @@ def campaign_report(tables: Tables, out_dir: str, personas: DataFrame | None = N
         (C.top_campaigns_per_category(eng), f"{base}/top_campaigns_per_category"),
         (top, f"{base}/top_campaigns_gifts_7d"),
     ]
+
+    def opens_by_persona() -> None:
+        labelled = personas() if callable(personas) else personas
+        write_table(C.opens_by_persona(C.engagement_with_personas(eng, labelled, persona_key)),
+                    f"{base}/opens_by_persona", fmt)
+
     if personas is None:
         log.warning("personas unavailable: opens by persona skipped")
-    else:
-        outputs.append((C.opens_by_persona(C.engagement_with_personas(eng, personas, persona_key)),
-                        f"{base}/opens_by_persona"))
-    write_tables(outputs, fmt, parallelism)
+    workers = max(1, min(parallelism, len(outputs) + 1))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(write_table, df, path, fmt) for df, path in outputs]
+        if personas is not None:
+            futures.append(pool.submit(opens_by_persona))
+        _wait(futures)
     return _written(tables.spark, f"{base}/top_campaigns_gifts_7d", fmt, top)
 
 
