@@ -467,3 +467,7 @@ def campaign_engagement_rates(spark, data_dir):
 
 def persona_transitions(spark, data_dir):
     return P.persona_transitions(_persona(_t(spark, data_dir)).gifts, AS_OF_YEAR)
+
+
+def lapsed_value_donors(spark, data_dir):
+    return P.lapsed_value_donors(_persona(_t(spark, data_dir)).donors)

@@ -448,3 +448,13 @@ def persona_transitions(gifts: DataFrame, year: int = AS_OF_YEAR) -> DataFrame:
             "account_id", F.col("persona").alias(name))
     pairs = snapshot(year - 1, "persona_before").join(snapshot(year, "persona_after"), "account_id", "full")
     return pairs.groupBy("persona_before", "persona_after").agg(F.count(F.lit(1)).alias("donors"))
+
+
+LAPSED_AFTER_YEARS = 2
+
+
+def lapsed_value_donors(donors: DataFrame, min_dormancy: int = LAPSED_AFTER_YEARS) -> DataFrame:
+    """Labelled donors whose latest gift is ``min_dormancy`` or more years old: a re-engagement list
+    with their persona, total giving, positive gift count and latest gift year."""
+    return donors.where(F.col("dormancy_years") >= min_dormancy).select(
+        "account_id", "persona", "amount_total", "non_zero_counts", "latest_year", "dormancy_years")

@@ -291,3 +291,7 @@ PERSONA_TRANSITIONS = "WITH" + GIFTS + "," + _snapshot(2023, "persona_before") +
 SELECT p2023.persona_before, p2024.persona_after, count(*) AS donors
 FROM p2023 FULL JOIN p2024 ON p2023.account_id = p2024.account_id
 GROUP BY 1, 2"""
+
+LAPSED_VALUE_DONORS = "WITH" + DONORS + """
+SELECT account_id, persona, amount_total, non_zero_counts, latest_year, dormancy_years
+FROM donors WHERE dormancy_years >= 2"""

@@ -81,6 +81,7 @@ CASES = {
     "persona_giving_by_year": PS.PERSONA_GIVING_BY_YEAR,
     "campaign_engagement_rates": CS.CAMPAIGN_ENGAGEMENT_RATES,
     "persona_transitions": PS.PERSONA_TRANSITIONS,
+    "lapsed_value_donors": PS.LAPSED_VALUE_DONORS,
 }
 
 
