@@ -20,12 +20,17 @@ from donorscope.operators.literals import literal_frame
 from donorscope.plans import campaigns as C
 from donorscope.plans import churches as CH
 from donorscope.plans import personas as P
+from donorscope.session import checkpoint_root
 from donorscope.sources.contract import missing_columns
 from donorscope.sources.extracts import Tables, read_personas, write_table
 from donorscope.sources.schemas import ANALYSES, REQUIRED_COLUMNS
 
 log = logging.getLogger(__name__)
 
+# Engagement columns the campaign report's outputs read.
+REPORT_ENGAGEMENT_COLUMNS = ("campaign_id", "contact_id", "activity", "num_opens", "num_clicks", "gender",
+                             "last_gift_date", "total_gifts", "account_id")
+
 CLASSIFIED_COLUMNS = ("account_id", "amount_total", "non_zero_counts", "dormancy_years",
                       "amount_total_percentiles", "non_zero_counts_percentiles", "dormancy_years_percentiles",
                       "persona", "group")
@@ -125,11 +130,18 @@ def campaign_report(tables: Tables, out_dir: str,
 
     ``personas`` is a labelled-donor table, or a function producing one (it is
     then called alongside the other writes, since labelling donors runs jobs of
-    its own). Each output reads only the engagement columns it needs, so the
-    event table is not cached whole.
+    its own).
+
+    The engagement table — the join of the largest input, the activity events,
+    with campaigns and contacts — feeds every output, so it is computed once:
+    pruned to the columns the outputs use and checkpointed to the shared
+    checkpoint folder, which also cuts its lineage. The outputs then read it
+    without repeating the join's shuffles.
     """
     _require(tables, "campaign")
-    eng = C.engagement(tables.tracking, tables.campaign, tables.contact)
+    checkpoint_root(tables.spark)
+    eng = (C.engagement(tables.tracking, tables.campaign, tables.contact)
+           .select(*REPORT_ENGAGEMENT_COLUMNS).checkpoint(eager=True))
     base = out_dir.rstrip("/")
     top = C.top_campaigns_gifts_7d(eng, tables.campaign)
     outputs = [

@@ -188,3 +188,19 @@ def test_persona_job_writes_nothing_when_columns_are_missing(spark, sf0001):
         R.persona_report(Tables(spark, folder), os.path.join(out, "persona"))
     assert err.value.missing == ["address.state"]
     assert not os.path.exists(os.path.join(out, "persona"))
+
+
+def test_report_headlines_equal_their_queries(spark, sf0001):
+    t = Tables(spark, sf0001)
+    out = tempfile.mkdtemp()
+    pairs = [(R.campaign_report(t, os.path.join(out, "c")), jobs.top_campaigns_gifts_7d(spark, sf0001)),
+             (R.church_report(t, os.path.join(out, "h")), jobs.closed_giving_by_year(spark, sf0001))]
+    for got, want in pairs:
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    persona = R.persona_report(t, os.path.join(out, "p"))
+    ranks = {r.account_id: r for r in jobs.donor_percentile_ranks(spark, sf0001).collect()}
+    labels = {r.account_id: r.persona for r in jobs.donor_personas(spark, sf0001).collect()}
+    rows = persona.collect()
+    assert {r.account_id: r.persona for r in rows} == labels
+    for r in rows:
+        assert r.amount_total_percentiles == pytest.approx(ranks[r.account_id].amount_total_percentiles)
