@@ -73,24 +73,38 @@ def donors_gained_per_year(account: DataFrame) -> DataFrame:
                             "year", list(SEGMENTS))
 
 
-def closed_giving_by_year(closed: DataFrame) -> DataFrame:
+def monthly_closed_giving(closed: DataFrame) -> DataFrame:
+    """Closed amounts per (year, month) for all accounts, churches and others.
+
+    One combinable aggregation over the joined gifts; the result is bounded by
+    the calendar (years x 12 rows), so the yearly and monthly series are
+    derived from it without another pass over the gifts. Sums over only null
+    amounts stay null here and become 0 in the series.
+    """
+    return closed.groupBy("year", "month").agg(*_segment_sums(F.col("amount"), F.col("is_church")))
+
+
+def _series(monthly: DataFrame, period: str, keep: F.Column | None = None) -> DataFrame:
+    sums = [F.sum(F.col(c) if keep is None else F.when(keep, F.col(c))).alias(c) for c in SEGMENTS]
+    series = monthly.groupBy(period).agg(*sums)
+    typed = series.select(period, *[F.coalesce(F.col(c), F.lit(0)).cast(SERIES_TOTAL).alias(c) for c in SEGMENTS])
+    return fill_period_gaps(typed, period, list(SEGMENTS))
+
+
+def closed_giving_by_year(closed: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
     """Closed giving per year for all accounts, churches and others, gaps filled with 0."""
-    series = closed.groupBy("year").agg(*_segment_sums(F.col("amount"), F.col("is_church")))
-    typed = series.select("year", *[F.coalesce(F.col(c), F.lit(0)).cast(SERIES_TOTAL).alias(c) for c in SEGMENTS])
-    return fill_period_gaps(typed, "year", list(SEGMENTS))
+    return _series(monthly if monthly is not None else monthly_closed_giving(closed), "year")
 
 
-def closed_giving_by_month(closed: DataFrame, as_of_year: int = AS_OF_YEAR,
-                           lookback: int = LOOKBACK_YEARS) -> DataFrame:
+def closed_giving_by_month(closed: DataFrame, as_of_year: int = AS_OF_YEAR, lookback: int = LOOKBACK_YEARS,
+                           monthly: DataFrame | None = None) -> DataFrame:
     """Seasonality of recent giving: closed amount per month number for years >= as_of_year - lookback.
 
     The month range comes from all closed gifts, so the year test sits inside
     the sums and one aggregation yields both the range and the series.
     """
-    recent = F.col("year") >= as_of_year - lookback
-    series = closed.groupBy("month").agg(*_segment_sums(F.col("amount"), F.col("is_church"), recent))
-    typed = series.select("month", *[F.coalesce(F.col(c), F.lit(0)).cast(SERIES_TOTAL).alias(c) for c in SEGMENTS])
-    return fill_period_gaps(typed, "month", list(SEGMENTS))
+    source = monthly if monthly is not None else monthly_closed_giving(closed)
+    return _series(source, "month", F.col("year") >= as_of_year - lookback)
 
 
 def giving_series_report(by_year: DataFrame, by_month: DataFrame) -> DataFrame:

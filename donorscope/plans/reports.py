@@ -174,14 +174,20 @@ def church_report(tables: Tables, out_dir: str, as_of_year: int = CH.AS_OF_YEAR,
     returns closed giving by year."""
     _require(tables, "church")
     closed = CH.closed_gifts_with_accounts(tables.opportunity, tables.account)
+    # Both giving series come from one calendar-bounded (year, month) table, computed once.
+    monthly = CH.monthly_closed_giving(closed).persist(StorageLevel.MEMORY_AND_DISK)
     base = out_dir.rstrip("/")
-    by_year = CH.closed_giving_by_year(closed)
-    write_tables([
-        (CH.donors_gained_per_year(tables.account), f"{base}/donors_gained_per_year"),
-        (by_year, f"{base}/closed_giving_by_year"),
-        (CH.closed_giving_by_month(closed, as_of_year), f"{base}/closed_giving_by_month"),
-    ], fmt, parallelism)
-    return _written(tables.spark, f"{base}/closed_giving_by_year", fmt, by_year)
+    try:
+        monthly.count()
+        by_year = CH.closed_giving_by_year(closed, monthly)
+        write_tables([
+            (CH.donors_gained_per_year(tables.account), f"{base}/donors_gained_per_year"),
+            (by_year, f"{base}/closed_giving_by_year"),
+            (CH.closed_giving_by_month(closed, as_of_year, monthly=monthly), f"{base}/closed_giving_by_month"),
+        ], fmt, parallelism)
+        return _written(tables.spark, f"{base}/closed_giving_by_year", fmt, by_year)
+    finally:
+        monthly.unpersist()
 
 
 STATUS_SCHEMA = T.StructType([
