@@ -53,87 +53,107 @@ def _persona(t: Tables) -> P.PersonaAnalysis:
 # ---- persona analysis ---------------------------------------------------
 
 def account_close_months(spark, data_dir):
+    """Every account with its last close date and that date's month number."""
     return P.account_close_months(_t(spark, data_dir).account)
 
 
 def gift_close_periods(spark, data_dir):
+    """Every gift row with its parsed amount, close date, close year and close month."""
     return P.gift_close_periods(_t(spark, data_dir).opportunity)
 
 
 def gift_amount_normalize(spark, data_dir):
+    """Each gift's amount text next to the money value read from it (null when unreadable)."""
     gifts = _t(spark, data_dir).opportunity
     return gifts.select("opportunity_id", "amount", parse_amount(F.col("amount")).alias("amount_value"))
 
 
 def donor_summary(spark, data_dir):
+    """One giving-summary row per account: amount, date, count and year-comparison measures plus tenure."""
     return _persona(_t(spark, data_dir)).summary
 
 
 def donor_amount_stats(spark, data_dir):
+    """Per account: smallest, largest, mean and total gift amount, zero and negative gifts included."""
     return _persona(_t(spark, data_dir)).summary.select(*P.AMOUNT_STATS)
 
 
 def donor_date_stats(spark, data_dir):
+    """Per account: first and latest gift year and the min, mean and max gift month number."""
     return _persona(_t(spark, data_dir)).summary.select(*P.DATE_STATS)
 
 
 def donor_gift_counts(spark, data_dir):
+    """Per account: dated gifts with a positive amount."""
     return _persona(_t(spark, data_dir)).summary.select(*P.GIFT_COUNTS)
 
 
 def donor_year_comparison(spark, data_dir):
+    """Per account: gift count, total and mean in the report year and the year before."""
     return _persona(_t(spark, data_dir)).summary.select(*P.YEAR_COMPARISON)
 
 
 def donor_tenure_metrics(spark, data_dir):
+    """Per account: age and dormancy in years, and giving and gifts per year of age."""
     return _persona(_t(spark, data_dir)).summary.select(*P.TENURE)
 
 
 def yearly_giving_flags(spark, data_dir):
+    """Per account: positive gifts in each of the last six years, a flag per year and their sum."""
     return P.yearly_giving_flags(_persona(_t(spark, data_dir)).gifts, AS_OF_YEAR)
 
 
 def value_donors(spark, data_dir):
+    """Accounts with positive total giving, with their gift count and dormancy."""
     return _persona(_t(spark, data_dir)).value.select("account_id", "amount_total", "non_zero_counts",
                                                       "dormancy_years")
 
 
 def potential_donors(spark, data_dir):
+    """Accounts with gift rows whose total giving is zero or negative."""
     return _persona(_t(spark, data_dir)).potential.select("account_id", "amount_total", "account_age",
                                                           "dormancy_years")
 
 
 def address_distribution(spark, data_dir):
+    """Mailing addresses per (state, city), values compared exactly as stored."""
     return P.address_distribution(_t(spark, data_dir).address)
 
 
 def donor_quantile_summary(spark, data_dir):
+    """Fourteen interpolated quantiles of value donors' total giving, gift count and dormancy."""
     return _persona(_t(spark, data_dir)).quantile_summary()
 
 
 def donor_percentile_ranks(spark, data_dir):
+    """Each value donor's average-tie percentile rank of total giving, gift count and dormancy."""
     ranked = _persona(_t(spark, data_dir)).percentile_ranks()
     return ranked.select("account_id", *[f"{c}_percentiles" for c in P.SUMMARY_MEASURES])
 
 
 def persona_thresholds(spark, data_dir):
+    """The persona cut-offs: 0.33 and 0.67 giving quantiles and median dormancy of value donors."""
     return _persona(_t(spark, data_dir)).thresholds_frame()
 
 
 def donor_personas(spark, data_dir):
+    """Each value donor with a known dormancy, labelled with one of six personas."""
     return _persona(_t(spark, data_dir)).donors.select("account_id", "amount_total", "dormancy_years", "persona")
 
 
 def persona_profiles(spark, data_dir):
+    """Labelled donors with their persona's colour group, display order and description."""
     donors = _persona(_t(spark, data_dir)).donors
     return P.persona_profiles(donors).select("account_id", "persona", "group", "display_order", "description")
 
 
 def personas_present(spark, data_dir):
+    """The personas that occur among labelled donors, with their display order."""
     return P.personas_present(_persona(_t(spark, data_dir)).donors)
 
 
 def accounts_with_personas(spark, data_dir):
+    """Every account with its close month and, where it is a labelled donor, measures and persona."""
     t = _t(spark, data_dir)
     enriched = P.accounts_with_personas(t.account, _persona(t).donors)
     return enriched.select("account_id", "record_type", "last_close_month", "amount_total", "dormancy_years",
@@ -141,36 +161,44 @@ def accounts_with_personas(spark, data_dir):
 
 
 def donor_histograms(spark, data_dir):
+    """Labelled donors per fixed bin of total giving, gift count and dormancy."""
     return P.donor_histograms(_persona(_t(spark, data_dir)).donors)
 
 
 def persona_stats(spark, data_dir):
+    """Per persona: total and mean giving, donors, total and mean gift count, mean dormancy."""
     return P.persona_stats(_persona(_t(spark, data_dir)).donors)
 
 
 def persona_gift_activity(spark, data_dir):
+    """Total positive gift count per persona, most active first."""
     return P.persona_gift_activity(_persona(_t(spark, data_dir)).donors)
 
 
 def top_donors_per_persona(spark, data_dir):
+    """The ten largest donors by total giving in each persona."""
     return P.top_donors_per_persona(_persona(_t(spark, data_dir)).donors)
 
 
 def top_donors_report(spark, data_dir):
+    """Display table of the top donors per persona: '#rank', shortened id, '$1,234', counts, '3.0'."""
     return P.top_donors_report(P.top_donors_per_persona(_persona(_t(spark, data_dir)).donors))
 
 
 def persona_by_state(spark, data_dir):
+    """Distinct labelled donors per mailing state and persona."""
     t = _t(spark, data_dir)
     return P.persona_by_state(_persona(t).donors, t.address)
 
 
 def church_persona_mix(spark, data_dir):
+    """Labelled donors and their giving per persona, split into churches and other accounts."""
     t = _t(spark, data_dir)
     return P.church_persona_mix(_persona(t).donors, CH.church_flags(t.account))
 
 
 def approx_persona_thresholds(spark, data_dir, accuracy: int = 10_000):
+    """Persona cut-offs from approximate quantiles, for very many donors."""
     value = _persona(_t(spark, data_dir)).value
     return value.agg(
         F.percentile_approx(F.col("amount_total").cast("double"), P.LOW_TIER_QUANTILE, accuracy).alias("q33"),
@@ -179,6 +207,7 @@ def approx_persona_thresholds(spark, data_dir, accuracy: int = 10_000):
 
 
 def approx_donor_quantile_summary(spark, data_dir, accuracy: int = 10_000):
+    """The fourteen-quantile summary from approximate quantiles, for very many donors."""
     value = _persona(_t(spark, data_dir)).value
     probs = [float(q) for q in P.SUMMARY_QUANTILES]
     nulls = F.array_repeat(F.lit(None).cast("double"), len(probs))
@@ -191,206 +220,252 @@ def approx_donor_quantile_summary(spark, data_dir, accuracy: int = 10_000):
 
 
 def persona_report(spark, data_dir):
+    """Whole persona job: writes its five report tables and returns the classified donors."""
     return R.persona_report(_t(spark, data_dir), scratch_path(spark, "persona_report"), AS_OF_YEAR, AS_OF_YEAR)
 
 
 # ---- church analysis -----------------------------------------------------
 
 def church_flags(spark, data_dir):
+    """Every account with whether its record type marks a religious institution."""
     return CH.church_flags(_t(spark, data_dir).account)
 
 
 def first_gift_year_clean(spark, data_dir):
+    """Accounts whose first gift year reads as a number, truncated to a whole year."""
     return CH.first_gift_year_clean(_t(spark, data_dir).account)
 
 
 def closed_gifts(spark, data_dir):
+    """Gift rows whose probability marks them as closed."""
     return CH.closed_gifts(_t(spark, data_dir).opportunity)
 
 
 def closed_gifts_with_accounts(spark, data_dir):
+    """Closed, dated gifts with parsed amounts joined to accounts with a valid first gift year."""
     t = _t(spark, data_dir)
     return CH.closed_gifts_with_accounts(t.opportunity, t.account)
 
 
 def donors_gained_per_year(spark, data_dir):
+    """Accounts gained per first-gift year: total, churches and others, over a gap-free range."""
     return CH.donors_gained_per_year(_t(spark, data_dir).account)
 
 
 def closed_giving_by_year(spark, data_dir):
+    """Closed giving per year: total, churches and others, over a gap-free range."""
     t = _t(spark, data_dir)
     return CH.closed_giving_by_year(CH.closed_gifts_with_accounts(t.opportunity, t.account))
 
 
 def closed_giving_by_month(spark, data_dir):
+    """Closed giving per month number over the last three calendar years: total, churches, others."""
     t = _t(spark, data_dir)
     return CH.closed_giving_by_month(CH.closed_gifts_with_accounts(t.opportunity, t.account), AS_OF_YEAR)
 
 
 def giving_series_report(spark, data_dir):
+    """Both closed-giving series with short dollar labels and month names."""
     t = _t(spark, data_dir)
     closed = CH.closed_gifts_with_accounts(t.opportunity, t.account)
     return CH.giving_series_report(CH.closed_giving_by_year(closed), CH.closed_giving_by_month(closed, AS_OF_YEAR))
 
 
 def distinct_record_types(spark, data_dir):
+    """The distinct account record types, compared exactly, null included."""
     return distinct_labels(_t(spark, data_dir).account, "record_type")
 
 
 def church_report(spark, data_dir):
+    """Whole church job: writes its three series tables and returns closed giving by year."""
     return R.church_report(_t(spark, data_dir), scratch_path(spark, "church_report"), AS_OF_YEAR)
 
 
 # ---- email campaign analysis -----------------------------------------------
 
 def tracking_with_campaigns(spark, data_dir):
+    """Each activity event with its campaign's name and counters when id and name both match."""
     t = _t(spark, data_dir)
     return C.tracking_with_campaigns(t.tracking, t.campaign)
 
 
 def engagement_events(spark, data_dir):
+    """The engagement table: events with campaign counters and the contact's gender, last gift date and giving."""
     return _eng(_t(spark, data_dir)).select(*C.ENGAGEMENT_COLUMNS)
 
 
 def activity_categories(spark, data_dir):
+    """Each activity event categorised as Unsubscribed or Others."""
     tracking = _t(spark, data_dir).tracking
     return C.with_activity_category(tracking.select("campaign_id", "contact_id", "activity"))
 
 
 def distinct_activities(spark, data_dir):
+    """The distinct activity labels, compared exactly, null included."""
     return distinct_labels(_t(spark, data_dir).tracking, "activity")
 
 
 def engagement_cohort_filter(spark, data_dir):
+    """Opened events of contacts recorded exactly as Male or Female."""
     return C.engagement_cohort_filter(_eng(_t(spark, data_dir))).select(
         "campaign_id", "contact_id", "activity", "gender", "total_gifts")
 
 
 def campaign_performance(spark, data_dir):
+    """Per campaign: matched name, summed opens and clicks, recipient count."""
     return C.campaign_performance(_eng(_t(spark, data_dir)))
 
 
 def campaign_engagement(spark, data_dir):
+    """Per campaign: opens and unsubscribes counters summed over its events."""
     return C.campaign_engagement(_eng(_t(spark, data_dir)))
 
 
 def opens_per_campaign(spark, data_dir):
+    """Opened events per campaign."""
     return C.opens_per_campaign(_t(spark, data_dir).tracking)
 
 
 def top_campaigns_by_open_events(spark, data_dir):
+    """The ten campaigns with the most Opened events."""
     return C.top_campaigns_by_open_events(_t(spark, data_dir).tracking)
 
 
 def highest_performing_campaigns(spark, data_dir):
+    """The top five campaign rows by opens, then clicks."""
     return C.highest_performing_campaigns(_t(spark, data_dir).campaign)
 
 
 def lowest_performing_campaigns(spark, data_dir):
+    """The bottom five campaign rows by opens, then clicks, shown largest first."""
     return C.lowest_performing_campaigns(_t(spark, data_dir).campaign)
 
 
 def highest_unsubscribe_campaigns(spark, data_dir):
+    """The five campaigns with the most unsubscribes summed over their events."""
     return C.highest_unsubscribe_campaigns(_eng(_t(spark, data_dir)))
 
 
 def campaign_leaderboard(spark, data_dir):
+    """Highest then lowest five campaigns in one table, duplicates kept."""
     return C.campaign_leaderboard(_t(spark, data_dir).campaign)
 
 
 def leaderboard_report(spark, data_dir):
+    """The leaderboard with counters written as comma-grouped whole numbers."""
     return C.leaderboard_report(C.campaign_leaderboard(_t(spark, data_dir).campaign))
 
 
 def gifts_by_activity(spark, data_dir):
+    """Lifetime giving summed per campaign and activity, null keys kept."""
     return C.gifts_by_activity(_eng(_t(spark, data_dir)))
 
 
 def gifts_by_activity_category(spark, data_dir):
+    """Lifetime giving summed per campaign and activity category."""
     return C.gifts_by_activity_category(_eng(_t(spark, data_dir)))
 
 
 def top_campaigns_per_activity(spark, data_dir):
+    """For each activity, the five campaigns with the most lifetime giving among their events."""
     return C.top_campaigns_per_activity(_eng(_t(spark, data_dir)))
 
 
 def top_campaigns_per_category(spark, data_dir):
+    """For each activity category, the five campaigns with the most lifetime giving."""
     return C.top_campaigns_per_category(_eng(_t(spark, data_dir)))
 
 
 def top_campaigns_by_count(spark, data_dir):
+    """For each activity category, the five campaigns with the most events."""
     return C.top_campaigns_by_count(_eng(_t(spark, data_dir)))
 
 
 def gender_engagement(spark, data_dir):
+    """For Male and Female contacts' events: counts and rounded means of opens, giving and clicks."""
     return C.gender_engagement(_eng(_t(spark, data_dir)))
 
 
 def gender_avg_gifts(spark, data_dir):
+    """Mean lifetime giving of Male and Female contacts' events, as a whole number."""
     return C.gender_avg_gifts(_eng(_t(spark, data_dir)))
 
 
 def top_campaigns_by_gifts(spark, data_dir):
+    """The five campaigns whose events carry the most lifetime giving."""
     return C.top_campaigns_by_gifts(_eng(_t(spark, data_dir)))
 
 
 def top_gift_campaign_events(spark, data_dir):
+    """Engagement events of the five top campaigns by lifetime giving."""
     return C.top_gift_campaign_events(_eng(_t(spark, data_dir))).select(
         "campaign_id", "contact_id", "activity", "num_opens", "total_gifts")
 
 
 def gifts_by_opens_bin(spark, data_dir):
+    """For the top five gift campaigns: lifetime giving per campaign and equal-width open bin."""
     return C.gifts_by_opens_bin(_eng(_t(spark, data_dir)))
 
 
 def opens_equal_width_bins(spark, data_dir):
+    """Each campaign's equal-width, right-closed open-count bin."""
     return C.opens_equal_width_bins(_t(spark, data_dir).campaign)
 
 
 def opened_count_7d(spark, data_dir):
+    """For each Opened event: Opened events of any campaign in the trailing seven days of last gift date."""
     return C.opened_count_7d(_eng(_t(spark, data_dir)))
 
 
 def avg_gifts_7d(spark, data_dir):
+    """For events of the most-opened campaigns: mean giving of the campaign's Opened events in the trailing week."""
     t = _t(spark, data_dir)
     return C.avg_gifts_7d(_eng(t), t.tracking)
 
 
 def campaign_avg_gifts_7d(spark, data_dir):
+    """Per most-opened campaign: the event-weighted mean of the seven-day mean giving."""
     t = _t(spark, data_dir)
     return C.campaign_avg_gifts_7d(_eng(t), t.tracking)
 
 
 def campaign_gifts_7d(spark, data_dir):
+    """Per campaign: trailing seven-day giving of each dated event, added over its events."""
     return C.campaign_gifts_7d(_eng(_t(spark, data_dir)))
 
 
 def top_campaigns_gifts_7d(spark, data_dir):
+    """The five highest-performing campaigns ordered by their seven-day gift totals."""
     t = _t(spark, data_dir)
     return C.top_campaigns_gifts_7d(_eng(t), t.campaign)
 
 
 def engagement_with_personas(spark, data_dir):
+    """Engagement events with the persona of the contact's household account."""
     t = _t(spark, data_dir)
     joined = C.engagement_with_personas(_eng(t), _persona(t).donors)
     return joined.select("campaign_id", "contact_id", "account_id", "activity", "persona")
 
 
 def opens_by_persona(spark, data_dir):
+    """Opened events per donor persona, largest first."""
     t = _t(spark, data_dir)
     return C.opens_by_persona(C.engagement_with_personas(_eng(t), _persona(t).donors))
 
 
 def persona_campaign_activity(spark, data_dir):
+    """Events per donor persona and activity category."""
     t = _t(spark, data_dir)
     return C.persona_campaign_activity(C.engagement_with_personas(_eng(t), _persona(t).donors))
 
 
 def approx_distinct_openers(spark, data_dir):
+    """Approximate distinct contacts who opened each campaign."""
     return C.approx_distinct_openers(_t(spark, data_dir).tracking)
 
 
 def campaign_report(spark, data_dir):
+    """Whole campaign job: writes its report tables and returns the seven-day leaderboard."""
     t = _t(spark, data_dir)
     return R.campaign_report(t, scratch_path(spark, "campaign_report"), lambda: _persona(t).donors)
 
@@ -398,14 +473,17 @@ def campaign_report(spark, data_dir):
 # ---- whole runs, loading and data quality ------------------------------------
 
 def full_report_run(spark, data_dir):
+    """Persona, campaign and church jobs in order, each gated by its input check; one status row each."""
     return R.run_report(spark, data_dir, scratch_path(spark, "full_report_run"), AS_OF_YEAR, AS_OF_YEAR)
 
 
 def extract_load(spark, data_dir):
+    """Typed load of the six extracts with missing-value tokens made null; one count row per table."""
     return _extract_load(spark, data_dir, scratch_path(spark, "extract_load"))
 
 
 def input_contract_check(spark, data_dir):
+    """Every required column of each analysis and whether its table has it."""
     t = _t(spark, data_dir)
     tables = {name: t.try_get(name) for name in ("account", "opportunity", "address",
                                                   "campaign", "contact", "tracking")}
@@ -413,6 +491,7 @@ def input_contract_check(spark, data_dir):
 
 
 def load_audit(spark, data_dir):
+    """Rows kept at each join stage of the church and campaign analyses, and values that failed to parse."""
     t = _t(spark, data_dir)
     return AU.load_audit(t.account, t.opportunity, t.tracking, t.campaign, t.contact)
 
@@ -429,6 +508,7 @@ def gift_version_upsert(spark, data_dir):
 # ---- streaming ---------------------------------------------------------------
 
 def tracking_dedup_stream(spark, data_dir):
+    """Streams the activity feed into a table of distinct rows; returns the table."""
     base = scratch_path(spark, "tracking_dedup_stream")
     stream = S.file_stream(spark, S.table_glob(data_dir, "tracking"), "tracking")
     S.start_tracking_dedup(stream, f"{base}/table", f"{base}/checkpoint").awaitTermination()
@@ -436,6 +516,7 @@ def tracking_dedup_stream(spark, data_dir):
 
 
 def campaign_daily_activity_stream(spark, data_dir):
+    """Streams the activity feed into per-campaign daily activity counts; returns them."""
     base = scratch_path(spark, "campaign_daily_activity_stream")
     stream = S.file_stream(spark, S.table_glob(data_dir, "tracking"), "tracking")
     S.start_daily_activity(stream, f"{base}/table", f"{base}/checkpoint").awaitTermination()
@@ -443,6 +524,7 @@ def campaign_daily_activity_stream(spark, data_dir):
 
 
 def closed_giving_by_year_stream(spark, data_dir):
+    """Streams gift rows into closed giving per year and segment; returns the series."""
     base = scratch_path(spark, "closed_giving_by_year_stream")
     account = _t(spark, data_dir).account
     stream = S.file_stream(spark, S.table_glob(data_dir, "opportunity"), "opportunity")
@@ -453,21 +535,26 @@ def closed_giving_by_year_stream(spark, data_dir):
 # ---- further reports ---------------------------------------------------------
 
 def donor_retention_by_year(spark, data_dir):
+    """Per gift year: donors, first-time donors, retained and lapsed donors, retention rate."""
     return P.donor_retention_by_year(_persona(_t(spark, data_dir)).gifts)
 
 
 def persona_giving_by_year(spark, data_dir):
+    """Per persona and gift year: gift rows, distinct donors and total amount."""
     analysis = _persona(_t(spark, data_dir))
     return P.persona_giving_by_year(analysis.gifts, analysis.donors)
 
 
 def campaign_engagement_rates(spark, data_dir):
+    """Per campaign send: open, click, click-to-open and unsubscribe rates."""
     return C.campaign_engagement_rates(_t(spark, data_dir).campaign)
 
 
 def persona_transitions(spark, data_dir):
+    """Labelled donors per (persona a year earlier, persona now) between year-end snapshots."""
     return P.persona_transitions(_persona(_t(spark, data_dir)).gifts, AS_OF_YEAR)
 
 
 def lapsed_value_donors(spark, data_dir):
+    """Labelled donors whose latest gift is two or more years old, as a re-engagement list."""
     return P.lapsed_value_donors(_persona(_t(spark, data_dir)).donors)
