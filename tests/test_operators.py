@@ -102,3 +102,25 @@ def test_trailing_sums_across_blocks_match_brute_force(spark):
     for k, t, _ in rows:
         want = sum(v for k2, t2, v in rows if k2 == k and t - dt.timedelta(days=7) <= t2 <= t)
         assert got[(k, t)] == want
+
+
+def test_bucketed_ranking_at_moderate_size(spark):
+    # Generated skewed values: a third of the rows share one value, the rest are spread widely.
+    df = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(42.0))
+        .otherwise(F.round(F.exp(F.rand(11) * 12), 2)).alias("v"))
+    ranks = RankedValues(df, ["v"], rows_per_bucket=2_000, max_buckets=64)
+    assert ranks.buckets["v"] > 10 and not ranks.single_bucket
+    values = np.sort(np.array([r.v for r in df.collect()]))
+    probs = [0.0, 0.01, 0.25, 0.33, 0.5, 0.67, 0.9, 0.999, 1.0]
+    got = {r.quantile: r.v for r in ranks.quantile_table(probs).collect()}
+    for q in probs:
+        assert got[q] == pytest.approx(np.quantile(values, q, method="linear"), rel=1e-12)
+    offsets = ranks.offsets.collect()
+    assert sum(r.bucket_rows for r in offsets) == 60_000
+    pct = {r.value: r.v_percentiles for r in ranks.percentile_ranks("v").collect()}
+    for x in (42.0, float(values[100]), float(values[-1])):
+        below = np.searchsorted(values, x, side="left")
+        ties = np.searchsorted(values, x, side="right") - below
+        assert pct[x] == pytest.approx((below + (ties + 1) / 2) / len(values))
+    ranks.unpersist()
