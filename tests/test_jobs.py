@@ -204,3 +204,12 @@ def test_report_headlines_equal_their_queries(spark, sf0001):
     assert {r.account_id: r.persona for r in rows} == labels
     for r in rows:
         assert r.amount_total_percentiles == pytest.approx(ranks[r.account_id].amount_total_percentiles)
+
+
+def test_command_line_runs_the_reports(spark, sf0001, capsys):
+    from donorscope.__main__ import main
+    out = tempfile.mkdtemp()
+    assert main([sf0001, out, "--format", "parquet"]) == 0
+    printed = capsys.readouterr().out.split("\n")
+    assert printed[:3] == ["persona: ok", "campaign: ok", "church: ok"]
+    assert os.path.isdir(os.path.join(out, "church", "closed_giving_by_month"))
