@@ -139,32 +139,43 @@ def campaign_report(tables: Tables, out_dir: str,
     without repeating the join's shuffles.
     """
     _require(tables, "campaign")
-    checkpoint_root(tables.spark)
-    eng = (C.engagement(tables.tracking, tables.campaign, tables.contact)
-           .select(*REPORT_ENGAGEMENT_COLUMNS).checkpoint(eager=True))
-    base = out_dir.rstrip("/")
-    top = C.top_campaigns_gifts_7d(eng, tables.campaign)
-    outputs = [
-        (C.leaderboard_report(C.campaign_leaderboard(tables.campaign)), f"{base}/campaign_leaderboard"),
-        (C.gender_engagement(eng), f"{base}/gender_engagement"),
-        (C.top_campaigns_per_activity(eng), f"{base}/top_campaigns_per_activity"),
-        (C.top_campaigns_per_category(eng), f"{base}/top_campaigns_per_category"),
-        (top, f"{base}/top_campaigns_gifts_7d"),
-    ]
-
-    def opens_by_persona() -> None:
-        labelled = personas() if callable(personas) else personas
-        write_table(C.opens_by_persona(C.engagement_with_personas(eng, labelled, persona_key)),
-                    f"{base}/opens_by_persona", fmt)
-
     if personas is None:
         log.warning("personas unavailable: opens by persona skipped")
-    workers = max(1, min(parallelism, len(outputs) + 1))
+    base = out_dir.rstrip("/")
+    workers = max(1, min(parallelism, 7))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = [pool.submit(write_table, df, path, fmt) for df, path in outputs]
-        if personas is not None:
-            futures.append(pool.submit(opens_by_persona))
-        _wait(futures)
+        # Labelling donors runs jobs of its own; start it before the engagement checkpoint.
+        labelled = pool.submit(personas) if callable(personas) and workers > 1 else None
+        checkpoint_root(tables.spark)
+        eng = (C.engagement(tables.tracking, tables.campaign, tables.contact)
+               .select(*REPORT_ENGAGEMENT_COLUMNS).checkpoint(eager=True))
+        top = C.top_campaigns_gifts_7d(eng, tables.campaign)
+        outputs = [
+            (C.leaderboard_report(C.campaign_leaderboard(tables.campaign)), f"{base}/campaign_leaderboard"),
+            (C.gender_engagement(eng), f"{base}/gender_engagement"),
+            (C.top_campaigns_per_activity(eng), f"{base}/top_campaigns_per_activity"),
+            (C.top_campaigns_per_category(eng), f"{base}/top_campaigns_per_category"),
+            (top, f"{base}/top_campaigns_gifts_7d"),
+        ]
+
+        def opens_by_persona() -> None:
+            if labelled is not None:
+                donors = labelled.result()
+            else:
+                donors = personas() if callable(personas) else personas
+            write_table(C.opens_by_persona(C.engagement_with_personas(eng, donors, persona_key)),
+                        f"{base}/opens_by_persona", fmt)
+
+        if workers == 1:
+            for df, path in outputs:
+                write_table(df, path, fmt)
+            if personas is not None:
+                opens_by_persona()
+        else:
+            futures = [pool.submit(write_table, df, path, fmt) for df, path in outputs]
+            if personas is not None:
+                futures.append(pool.submit(opens_by_persona))
+            _wait(futures)
     return _written(tables.spark, f"{base}/top_campaigns_gifts_7d", fmt, top)
 
 
