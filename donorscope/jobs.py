@@ -268,7 +268,9 @@ def giving_series_report(spark, data_dir):
     """Both closed-giving series with short dollar labels and month names."""
     t = _t(spark, data_dir)
     closed = CH.closed_gifts_with_accounts(t.opportunity, t.account)
-    return CH.giving_series_report(CH.closed_giving_by_year(closed), CH.closed_giving_by_month(closed, AS_OF_YEAR))
+    monthly = CH.monthly_closed_giving(closed)
+    return CH.giving_series_report(CH.closed_giving_by_year(closed, monthly),
+                                   CH.closed_giving_by_month(closed, AS_OF_YEAR, monthly=monthly))
 
 
 def distinct_record_types(spark, data_dir):
