@@ -115,3 +115,17 @@ def test_latest_version_wins(spark):
     df = spark.createDataFrame(rows, SCHEMAS["opportunity"])
     got = GV.latest_versions(df).collect()
     assert [(r.opportunity_id, r.amount, r.stage_name) for r in got] == [("o1", "12", "Closed Won")]
+
+
+def test_replayed_epoch_replaces_its_own_output(spark, sf0001):
+    # Running the same micro-batch twice under one epoch id, as after a stop mid-batch,
+    # must leave the same tables as running it once.
+    tracking = spark.read.parquet(f"{sf0001}/tracking.parquet")
+    first, second = tracking.limit(900), tracking
+    out = tempfile.mkdtemp()
+    rows = f"{out}/rows"
+    for epoch, batch in ((0, first), (1, second), (1, second)):
+        S.new_distinct_rows(batch, rows, epoch).write.mode("overwrite").parquet(f"{rows}/epoch={epoch}")
+    got = S.read_tracking_dedup(spark, rows)
+    want = tracking.distinct()
+    assert_same_rows([tuple(r) for r in got.collect()], got.columns, want.columns, [tuple(r) for r in want.collect()])
