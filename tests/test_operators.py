@@ -91,16 +91,18 @@ def test_gap_fill(spark):
     assert fill_period_gaps(empty, "year", ["total"]).count() == 0
 
 
-def test_trailing_sums_across_blocks_match_brute_force(spark):
+@pytest.mark.parametrize("days,block_days", [(7, 28), (7, 7), (3, 10), (1, 1)])
+def test_trailing_sums_across_blocks_match_brute_force(spark, days, block_days):
     rng = random.Random(3)
     start = dt.datetime(2020, 1, 1)
     stamps = sorted({start + dt.timedelta(days=rng.randint(0, 200), hours=rng.choice([0, 0, 5, 23]))
                      for _ in range(150)})
     rows = [(k, t, rng.randint(1, 9)) for t in stamps for k in ("a", "b") if rng.random() < 0.7]
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v int")
-    got = {(r["k"], r["t"]): r["v_trailing"] for r in trailing_sums(df, ["k"], "t", ["v"], 7, 28).collect()}
+    got = {(r["k"], r["t"]): r["v_trailing"]
+           for r in trailing_sums(df, ["k"], "t", ["v"], days, block_days).collect()}
     for k, t, _ in rows:
-        want = sum(v for k2, t2, v in rows if k2 == k and t - dt.timedelta(days=7) <= t2 <= t)
+        want = sum(v for k2, t2, v in rows if k2 == k and t - dt.timedelta(days=days) <= t2 <= t)
         assert got[(k, t)] == want
 
 
