@@ -101,6 +101,8 @@ class SpacedIds(dict):
         self.words = words
 
     def __missing__(self, unit: str) -> bytes:
+        if unit.isalpha():
+            return self.words[" " + unit]
         ids = b"".join(map(self.words.__getitem__, WORDS.findall(" " + unit)))
         if len(self) < CACHED_WORDS:
             self[unit] = ids
