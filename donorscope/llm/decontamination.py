@@ -61,8 +61,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WOR
 
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
-    hits = benchmark_hits(docs, benchmark, size).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_hash() == F.col("_hash")), "left")
+    """``docs`` as one column ``row``, with doc_id, text, and the spans and items of ``benchmark_hits``."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    hits = benchmark_hits(docs, benchmark, size).withColumnsRenamed({"doc_id": "hit_id", "text_hash": "hit_hash"})
+    return rows.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (_text_hash() == F.col("hit_hash")), "left")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -73,7 +75,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     get their result; other columns are ignored.
     """
     sized = docs.select("doc_id", "text", F.size(normalised_words(F.col("text"))).cast("long").alias("n_words"))
-    joined = _with_hits(sized, benchmark, size)
+    joined = _with_hits(sized, benchmark, size).withColumn("n_words", F.col("row.n_words"))
     start = F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end"))
     covered = F.aggregate("spans", start, lambda acc, s: F.struct(
         (acc["hit"] + s["end"] - F.least(s["end"], F.greatest(s["first"], acc["end"]))).alias("hit"),
@@ -87,7 +89,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window."""
-    return _with_hits(docs, benchmark, size).where(F.col("spans").isNull()).select(*[docs[c] for c in docs.columns])
+    return _with_hits(docs, benchmark, size).where(F.col("spans").isNull()).select("row.*")
 
 
 def without_benchmark_spans(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -97,7 +99,7 @@ def without_benchmark_spans(docs: DataFrame, benchmark: DataFrame, size: int = W
     kept = F.transform(F.regexp_extract_all("text", F.lit(WORDS)),
                        lambda word, at: F.when(hit(at), "").otherwise(F.concat(word, F.get(gaps, at + 1))))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.get(gaps, F.lit(0)), F.array_join(kept, "")))
-    return _with_hits(docs, benchmark, size).select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    return _with_hits(docs, benchmark, size).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,15 +31,14 @@ COLUMNS = (*RUN_KEY, "doc", "text_hash", "place")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with the two columns that identify a document's row: its id and the hash of its text."""
-    return docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
-                             "_text_hash": F.xxhash64(F.coalesce("text", F.lit("")))})
+    """``docs`` as one column ``row``, with its text and what identifies it: its id and the hash of its text."""
+    return docs.select(F.struct("*").alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row per line whose key (the line without outer blanks, A-Z in lower case) has ``min_chars`` characters."""
-    lines = _keyed(docs).select(F.col("_doc").alias("doc"), F.col("_text_hash").alias("text_hash"),
-                                F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = _keyed(docs).select("doc", "text_hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     key = lower_ascii(F.btrim("line", F.lit(BLANKS)))
     return lines.withColumn("key", key).where(F.length("key") >= min_chars).select(
         F.xxhash64("key").alias("line"), F.hash("key").alias("check"), "doc", "text_hash", "place")
@@ -127,17 +126,16 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN
 
 
 def with_kept_text(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with ``_kept`` (the text without dropped lines) and ``_n_dropped``."""
-    bitmaps = keep_bitmaps(docs, **options).withColumnsRenamed(
-        {"doc": "_doc", "text_hash": "_text_hash", "keep": "_keep", "n_dropped": "_n_dropped"})
-    joined = _keyed(docs).join(bitmaps, ["_doc", "_text_hash"], "left")
-    return joined.withColumns({"_kept": kept_text("text", "_keep"), "_n_dropped": F.coalesce("_n_dropped", F.lit(0).cast("long"))})
+    """``docs`` as one column ``row``, with ``kept`` (the text without dropped lines) and ``n_dropped``."""
+    joined = _keyed(docs).join(keep_bitmaps(docs, **options), ["doc", "text_hash"], "left")
+    return joined.select("row", kept_text("text", "keep").alias("kept"),
+                         F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"))
 
 
 def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with the text of documents that held dropped lines cut to the others; all rows and columns stay."""
-    text = F.when(F.col("_n_dropped") > 0, F.col("_kept")).otherwise(F.col("text")).alias("text")
-    return with_kept_text(docs, **options).select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    text = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("row.text"))
+    return with_kept_text(docs, **options).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def line_report(docs: DataFrame, **options) -> DataFrame:
@@ -145,10 +143,9 @@ def line_report(docs: DataFrame, **options) -> DataFrame:
 
     A null or empty text is one empty line; other columns are ignored.
     """
-    lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long")
+    lines = F.size(F.split(F.coalesce("row.text", F.lit("")), "\n")).cast("long")
     return with_kept_text(docs.select("doc_id", "text"), **options).select(
-        "doc_id", lines.alias("n_lines"), F.col("_n_dropped").alias("n_dropped"),
-        F.sha2(F.col("_kept").cast("binary"), 256).alias("kept_sha256"))
+        "row.doc_id", lines.alias("n_lines"), "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,12 @@ imbécil idiota idiotas estúpido estúpida estúpidos tonto tontos basura escor
 ADDRESS = frozenset("you your yours yourself youre ur u du dich dir dein deine ihr euch tu te toi ton ta vous votre tú usted tus ustedes".split())
 NEAR_WORDS = 4
 WORD = re.compile(r"[^\W\d_]+")
-# A letter, then at least one sign or digit that can stand for a letter or hide one, then a letter.
-DISGUISED = re.compile(r"[a-z]+[0-9@$!*._+-][a-z0-9@$!*._+-]*[a-z]")
+# Signs or digits between letters, where they can stand for a letter or hide one.
+DISGUISE = re.compile(r"[a-z][0-9@$!*._+-]+[a-z]")
 SPELLED = re.compile(r"\b[a-z](?:[ .*_-][a-z]){3,}\b")
 PLAIN = str.maketrans("01345789@$!+", "oieastbgasit", "*._- ")
-NO_CAPITALS = dict.fromkeys(range(65, 91))
-NO_DIGITS = dict.fromkeys(range(48, 58))
+EDGES = ".,;:!?\"'()*-"
+CAPITALS, DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
 FEATURES = ("stems", "stem_share", "stem_strength", "insults", "insult_share", "different", "addressed", "disguised", "spelled_out", "capitals",
             "exclamations", "signs", "digits", "log_words", "word_length")
 
@@ -115,13 +115,16 @@ def text_features(text: str, stems: Stems) -> list[float]:
     listed = [i for i, word in enumerate(words) if word in INSULTS]
     hits = sorted({*listed, *(i for i, _ in known)})
     addressed = sum(not ADDRESS.isdisjoint(words[max(0, i - NEAR_WORDS):i + NEAR_WORDS + 1]) for i in hits)
-    disguised = sum(w.translate(PLAIN) in INSULTS for w in DISGUISED.findall(small))
+    disguised = 0
+    if DISGUISE.search(small):
+        disguised = sum(w.strip(EDGES).translate(PLAIN) in INSULTS for w in small.split() if DISGUISE.search(w))
     spelled = sum(w.translate(PLAIN) in INSULTS for w in SPELLED.findall(small))
     chars, letters = max(1, len(text)), sum(map(len, words))
-    capitals = len(text) - len(text.translate(NO_CAPITALS))
+    data = text.encode("utf-8", "replace")
+    capitals, digits = (len(data) - len(data.translate(None, kind)) for kind in (CAPITALS, DIGITS))
     return [float(len(known)), len(known) / n, max((x for _, x in known), default=0.0), float(len(listed)), len(listed) / n, float(len({words[i] for i in hits})), float(addressed), float(disguised),
             float(spelled), capitals / chars, text.count("!") / chars, (chars - letters - text.count(" ")) / chars,
-            (len(text) - len(text.translate(NO_DIGITS))) / chars, float(np.log1p(len(words))), letters / n]
+            digits / chars, float(np.log1p(len(words))), letters / n]
 
 
 def with_features(docs: DataFrame, stems: list[Stems]) -> DataFrame:
