@@ -17,7 +17,8 @@ def short_dollars(col: Column) -> Column:
     value = col.cast("decimal(38,2)")
 
     def scaled(unit: int, suffix: str) -> Column:
-        tenths = F.bround(value / F.lit(unit), 1)
+        # Rounded before dividing: the quotient's own rounding could turn a value just over a half into a tie.
+        tenths = F.bround(value, 2 - len(str(unit))) / F.lit(unit)
         return F.concat(F.lit("$"), F.regexp_replace(F.format_number(tenths, 1), ",", ""),
                         F.lit(suffix))
 

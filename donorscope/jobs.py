@@ -11,9 +11,7 @@ Dates are fixed by parameters, never by the clock: ages and dormancy are
 measured at ``AS_OF_YEAR`` and the comparison years are that year and the
 one before.
 
-Persona entry points cache the value-donor table and its distinct-value
-counts, which their lazy results keep reading; ``spark.catalog.clearCache()``
-releases them once the results have been used.
+Nothing stays cached between calls, so each call reads the extracts as they are.
 """
 
 from __future__ import annotations
@@ -105,7 +103,7 @@ def yearly_giving_flags(spark, data_dir):
 
 def value_donors(spark, data_dir):
     """Accounts with positive total giving, with their gift count and dormancy."""
-    return _persona(_t(spark, data_dir)).value.select("account_id", "amount_total", "non_zero_counts",
+    return P.value_donors(_persona(_t(spark, data_dir)).summary).select("account_id", "amount_total", "non_zero_counts",
                                                       "dormancy_years")
 
 
@@ -199,7 +197,7 @@ def church_persona_mix(spark, data_dir):
 
 def approx_persona_thresholds(spark, data_dir, accuracy: int = 10_000):
     """Persona cut-offs from approximate quantiles, for very many donors."""
-    value = _persona(_t(spark, data_dir)).value
+    value = P.value_donors(_persona(_t(spark, data_dir)).summary)
     return value.agg(
         F.percentile_approx(F.col("amount_total").cast("double"), P.LOW_TIER_QUANTILE, accuracy).alias("q33"),
         F.percentile_approx(F.col("amount_total").cast("double"), P.HIGH_TIER_QUANTILE, accuracy).alias("q67"),
@@ -208,7 +206,7 @@ def approx_persona_thresholds(spark, data_dir, accuracy: int = 10_000):
 
 def approx_donor_quantile_summary(spark, data_dir, accuracy: int = 10_000):
     """The fourteen-quantile summary from approximate quantiles, for very many donors."""
-    value = _persona(_t(spark, data_dir)).value
+    value = P.value_donors(_persona(_t(spark, data_dir)).summary)
     probs = [float(q) for q in P.SUMMARY_QUANTILES]
     nulls = F.array_repeat(F.lit(None).cast("double"), len(probs))
     arrays = value.agg(

@@ -17,7 +17,6 @@ import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,8 +38,8 @@ def stack_measures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 class RankedValues:
     """Distinct-value counts of several measures with their global positions.
 
-    The per-value counts are persisted because every output (ranks, quantiles,
-    bucket sizing) reads them. Sizing runs one small aggregate job, and one
+    Every output (ranks, quantiles, bucket sizing) counts the values of ``df``,
+    which callers therefore checkpoint when it is costly. Sizing runs one small aggregate job, and one
     more to place bucket boundaries only for measures that need buckets.
     """
 
@@ -48,7 +47,7 @@ class RankedValues:
                  max_buckets: int = MAX_BUCKETS):
         self.cols = tuple(cols)
         self.counts = (stack_measures(df, cols).groupBy("measure", "value")
-                       .agg(F.count(F.lit(1)).alias("cnt")).persist(StorageLevel.MEMORY_AND_DISK))
+                       .agg(F.count(F.lit(1)).alias("cnt")))
         sizes = self.counts.groupBy("measure").agg(F.count(F.lit(1)).alias("distinct"),
                                                    F.sum("cnt").alias("n")).collect()
         self.distinct = {r["measure"]: r["distinct"] for r in sizes}
@@ -57,9 +56,6 @@ class RankedValues:
                         for m in self.cols}
         self.bounds = self._bounds()
 
-    def unpersist(self) -> None:
-        self.counts.unpersist()
-
     @property
     def single_bucket(self) -> bool:
         return all(b == 1 for b in self.buckets.values())

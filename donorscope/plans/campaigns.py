@@ -17,6 +17,7 @@ from donorscope.functions.formatting import grouped_integer
 from donorscope.operators.bins import equal_width_bins, equal_width_edges, with_equal_width_bins, column_range
 from donorscope.operators.topn import top_n, top_n_per_group
 from donorscope.operators.trailing import trailing_sums
+from donorscope.session import checkpoint_root
 
 GIFTS_TOTAL = "decimal(38,2)"
 TOP_GIFT_CAMPAIGNS = 5
@@ -29,6 +30,11 @@ WINDOW_DAYS = 7
 COUNTERS = ("num_opens", "num_clicks", "num_recipients", "num_unsubscribed")
 
 
+def _with_optional(df: DataFrame, column: str, dtype: str) -> DataFrame:
+    """``df`` with ``column``, null where the extract lacks it."""
+    return df if column in df.columns else df.withColumn(column, F.lit(None).cast(dtype))
+
+
 def tracking_with_campaigns(tracking: DataFrame, campaign: DataFrame) -> DataFrame:
     """Each activity event with its campaign's name and counters when id and name both match.
 
@@ -38,7 +44,8 @@ def tracking_with_campaigns(tracking: DataFrame, campaign: DataFrame) -> DataFra
     """
     sends = campaign.select(
         F.col("campaign_id").alias("_cid"), F.col("campaign_name").alias("campaign_name_campaign"), *COUNTERS)
-    events = tracking.select("campaign_id", "campaign_name", "contact_id", "activity", "activity_date")
+    events = _with_optional(tracking, "activity_date", "timestamp_ntz").select(
+        "campaign_id", "campaign_name", "contact_id", "activity", "activity_date")
     joined = events.join(sends, (events.campaign_id == sends._cid)
                          & (events.campaign_name == sends.campaign_name_campaign), "left")
     return joined.drop("_cid")
@@ -51,7 +58,7 @@ def engagement(tracking: DataFrame, campaign: DataFrame, contact: DataFrame) ->
     A contact that receives a large share of all email is one hot join key;
     adaptive execution splits such a partition across tasks.
     """
-    people = contact.select(
+    people = _with_optional(contact, "account_id", "string").select(
         F.col("contact_id").alias("_pid"), F.col("account_id").alias("account_id"),
         "gender", "last_gift_date", "total_gifts")
     events = tracking_with_campaigns(tracking, campaign)
@@ -236,8 +243,12 @@ def gifts_by_opens_bin(eng: DataFrame, n: int = TOP_GIFT_CAMPAIGNS, bins: int =
 
     Every (campaign, bin) pair appears, with 0 when no event falls in it.
     """
-    top = top_campaigns_by_gifts(eng, n).select("campaign_id")
-    events = restrict_to_campaigns(eng, top)
+    # One pass over the events leaves a row per campaign and counter value; all else is derived from those.
+    checkpoint_root(eng.sparkSession)
+    events = (eng.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id", "num_opens")
+              .agg(F.sum("total_gifts").alias("total_gifts")).checkpoint())
+    top = top_campaigns_by_gifts(events, n).select("campaign_id")
+    events = restrict_to_campaigns(events, top)
     lo, hi = column_range(events, "num_opens")
     if lo is None:
         return (top.select("campaign_id", F.lit(None).cast("int").alias("bin"),

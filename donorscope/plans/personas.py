@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,7 @@ from donorscope.operators.gaps import fill_period_gaps
 from donorscope.operators.literals import literal_frame
 from donorscope.operators.ranking import RankedValues, with_percentile_ranks
 from donorscope.operators.topn import top_n_per_group
+from donorscope.session import checkpoint_root
 
 AS_OF_YEAR = 2024
 YEARS_OF_FLAGS = 6
@@ -334,15 +334,13 @@ class PersonaAnalysis:
 
     @cached_property
     def value(self) -> DataFrame:
-        """Value donors, persisted: ranking, thresholds and labelling all read them."""
-        return value_donors(self.summary).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def unpersist(self) -> None:
-        """Release the cached value donors and ranking counts."""
-        if "ranks" in self.__dict__:
-            self.ranks.unpersist()
-        if "value" in self.__dict__:
-            self.value.unpersist()
+        """Value donors, checkpointed: ranking, thresholds and labelling all read them.
+
+        A checkpoint belongs to this analysis alone, unlike a cached table, which Spark would also hand to
+        later analyses of the same path after its files were replaced.
+        """
+        checkpoint_root(self.gifts.sparkSession)
+        return value_donors(self.summary).checkpoint()
 
     @cached_property
     def potential(self) -> DataFrame:

@@ -96,7 +96,7 @@ def persona_report(tables: Tables, out_dir: str, as_of_year: int = P.AS_OF_YEAR,
     """
     _require(tables, "persona")
     analysis = P.PersonaAnalysis(tables.opportunity, as_of_year, report_year)
-    analysis.summary.persist(StorageLevel.MEMORY_AND_DISK)
+    summary = analysis.summary.persist(StorageLevel.MEMORY_AND_DISK)
     base = out_dir.rstrip("/")
     workers = max(1, parallelism)
     try:
@@ -115,14 +115,13 @@ def persona_report(tables: Tables, out_dir: str, as_of_year: int = P.AS_OF_YEAR,
             _wait(early + later)
         result = _written(tables.spark, f"{base}/classified_donors", fmt, classified)
     finally:
-        analysis.unpersist()
-        analysis.summary.unpersist()
+        summary.unpersist()
     return result
 
 
 def campaign_report(tables: Tables, out_dir: str,
                     personas: DataFrame | Callable[[], DataFrame] | None = None,
-                    fmt: str = "parquet", persona_key: str = "account_id",
+                    fmt: str = "parquet", persona_key: str | None = None,
                     parallelism: int = PARALLEL_WRITES) -> DataFrame:
     """Campaign job: writes the leaderboard, gender engagement, top campaigns per activity
     and per category, the seven-day leaderboard and, when personas are given, opens by
@@ -130,7 +129,9 @@ def campaign_report(tables: Tables, out_dir: str,
 
     ``personas`` is a labelled-donor table, or a function producing one (it is
     then called alongside the other writes, since labelling donors runs jobs of
-    its own).
+    its own); if that fails, only opens by persona is skipped. Donors are linked by
+    ``persona_key``: by default the contacts' household account, or the contact id
+    where the contacts carry no account.
 
     The engagement table — the join of the largest input, the activity events,
     with campaigns and contacts — feeds every output, so it is computed once:
@@ -139,6 +140,7 @@ def campaign_report(tables: Tables, out_dir: str,
     without repeating the join's shuffles.
     """
     _require(tables, "campaign")
+    persona_key = persona_key or ("account_id" if "account_id" in tables.contact.columns else "contact_id")
     if personas is None:
         log.warning("personas unavailable: opens by persona skipped")
     base = out_dir.rstrip("/")
@@ -159,10 +161,14 @@ def campaign_report(tables: Tables, out_dir: str,
         ]
 
         def opens_by_persona() -> None:
-            if labelled is not None:
-                donors = labelled.result()
-            else:
-                donors = personas() if callable(personas) else personas
+            try:
+                if labelled is not None:
+                    donors = labelled.result()
+                else:
+                    donors = personas() if callable(personas) else personas
+            except Exception as exc:
+                log.warning("personas unavailable: opens by persona skipped (%s)", exc)
+                return
             write_table(C.opens_by_persona(C.engagement_with_personas(eng, donors, persona_key)),
                         f"{base}/opens_by_persona", fmt)
 
@@ -213,9 +219,8 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str, as_of_year: int
                parallelism: int = PARALLEL_WRITES) -> DataFrame:
     """Run persona, campaign and church; one status row per analysis.
 
-    Persona runs before campaign, whose opens-by-persona table reads the
-    classified donors the persona job wrote. Church depends on neither and runs
-    alongside them. Status is 'ok', 'skipped' (its column check failed, nothing
+    They run in this order; the campaign job's opens-by-persona table reads the
+    classified donors the persona job wrote. Status is 'ok', 'skipped' (its column check failed, nothing
     written) or 'failed' (it raised); a failure never stops the other analyses.
     """
     tables = Tables(spark, data_dir)
@@ -232,16 +237,10 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str, as_of_year: int
             log.error("%s analysis failed: %s", analysis, exc)
             return analysis, "failed", []
 
-    def church():
-        return attempt("church", lambda: church_report(tables, f"{base}/church", as_of_year, fmt, parallelism))
-
-    with ThreadPoolExecutor(max_workers=2 if parallelism > 1 else 1) as pool:
-        church_status = pool.submit(church)
-        persona = attempt("persona", lambda: persona_report(tables, f"{base}/persona", as_of_year, report_year,
-                                                            fmt, parallelism))
-        personas = (read_personas(spark, f"{base}/persona/classified_donors", fmt)
-                    if persona[1] == "ok" else None)
-        campaign = attempt("campaign", lambda: campaign_report(tables, f"{base}/campaign", personas, fmt,
-                                                               parallelism=parallelism))
-        rows = [persona, campaign, church_status.result()]
-    return literal_frame(spark, rows, STATUS_SCHEMA)
+    persona = attempt("persona", lambda: persona_report(tables, f"{base}/persona", as_of_year, report_year,
+                                                        fmt, parallelism))
+    personas = read_personas(spark, f"{base}/persona/classified_donors", fmt) if persona[1] == "ok" else None
+    campaign = attempt("campaign", lambda: campaign_report(tables, f"{base}/campaign", personas, fmt,
+                                                           parallelism=parallelism))
+    church = attempt("church", lambda: church_report(tables, f"{base}/church", as_of_year, fmt, parallelism))
+    return literal_frame(spark, [persona, campaign, church], STATUS_SCHEMA)

@@ -2,7 +2,7 @@
 
 Extracts arrive either as typed Parquet tables named after the canonical
 table (``account.parquet``) or as the CRM's headed CSV exports
-(``d4g_account.csv``). CSV is read without schema inference: every field is
+(``account.csv``, with any prefix). CSV is read without schema inference: every field is
 text, CRM field names are renamed to canonical names and each canonical
 column is cast to its fixed type, so one bad value becomes null instead of
 changing a column's type.
@@ -70,28 +70,38 @@ def type_columns(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
-def read_csv_extract(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, table: str, missing_as_null: bool = True) -> DataFrame:
     """Scan one headed CRM CSV export with canonical names and fixed types.
 
-    ``multiline`` allows quoted line breaks but stops Spark from splitting a
-    file across tasks, so it is off unless an export needs it.
+    Quoted values may hold line breaks. Missing-value tokens become null unless ``missing_as_null`` is off;
+    unquoted empty cells are null either way.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("inferSchema", False).option("multiLine", multiline).csv(path))
-    return type_columns(canonical_columns(raw, table), table)
+           .option("inferSchema", False).option("multiLine", True).csv(path))
+    named = canonical_columns(raw, table)
+    return type_columns(null_tokens_to_null(named) if missing_as_null else named, table)
+
+
+def _parquet_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """``<table>.parquet``, or None if there is none; any other problem is raised."""
+    try:
+        return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Load a table from ``data_dir``: ``<table>.parquet`` or, failing that, its CSV export.
+    """Load a table from ``data_dir``: ``<table>.parquet`` or, if there is none, its CSV export.
 
     Either way canonical columns end up with the table's fixed types; a column
     already of that type is left untouched, so typed Parquet reads unchanged.
     """
-    base = data_dir.rstrip("/")
-    try:
-        return type_columns(canonical_columns(spark.read.parquet(f"{base}/{table}.parquet"), table), table)
-    except AnalysisException:
-        return read_csv_extract(spark, f"{base}/{EXTRACT_FILES[table]}", table)
+    typed = _parquet_table(spark, data_dir, table)
+    if typed is not None:
+        return type_columns(canonical_columns(typed, table), table)
+    return read_csv_extract(spark, f"{data_dir.rstrip('/')}/{EXTRACT_FILES[table]}", table)
 
 
 class Tables:
@@ -126,10 +136,13 @@ def null_tokens_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(~is_null_token(F.col(c)), F.col(c)) for c in text_cols})
 
 
-def load_counts(df: DataFrame, table: str) -> DataFrame:
-    """One row: the table's row count, column count and number of null tokens replaced."""
+def load_counts(df: DataFrame, table: str, empty_is_null: bool = False) -> DataFrame:
+    """One row: the table's row count, column count and number of null tokens replaced.
+
+    With ``empty_is_null`` nulls count too: in CSV they stand for empty cells.
+    """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    tokens = [F.count_if(is_null_token(F.col(c))) for c in text_cols]
+    tokens = [F.count_if(F.coalesce(is_null_token(F.col(c)), F.lit(empty_is_null))) for c in text_cols]
     token_total = reduce(lambda a, b: a + b, tokens) if tokens else F.lit(0).cast("long")
     return df.agg(
         F.lit(table).alias("table_name"),
@@ -149,9 +162,11 @@ def extract_load(spark: SparkSession, data_dir: str, out_dir: str,
     """
     counts = []
     for table in tables:
-        df = read_table(spark, data_dir, table)
+        typed = _parquet_table(spark, data_dir, table)
+        df = (type_columns(canonical_columns(typed, table), table) if typed is not None else
+              read_csv_extract(spark, f"{data_dir.rstrip('/')}/{EXTRACT_FILES[table]}", table, missing_as_null=False))
         null_tokens_to_null(df).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{table}")
-        counts.append(load_counts(df, table))
+        counts.append(load_counts(df, table, empty_is_null=typed is None))
     return reduce(DataFrame.unionByName, counts)
 
 

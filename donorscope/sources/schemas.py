@@ -50,14 +50,14 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# CRM export file name of each extract.
+# How the CRM export file of each extract is named; exports may carry a prefix.
 EXTRACT_FILES = {
-    "account": "d4g_account.csv",
-    "opportunity": "d4g_opportunity.csv",
-    "address": "d4g_address.csv",
-    "campaign": "campaign_monitor_extract.csv",
-    "contact": "contact_extract.csv",
-    "tracking": "email_tracking_extract.csv",
+    "account": "*account.csv",
+    "opportunity": "*opportunity.csv",
+    "address": "*address.csv",
+    "campaign": "*campaign_monitor_extract.csv",
+    "contact": "*contact_extract.csv",
+    "tracking": "*email_tracking_extract.csv",
 }
 
 # CRM field names (both spellings where exports differ) and the canonical column each becomes.
@@ -101,6 +101,7 @@ SOURCE_ALIASES = {
         "Name": "campaign_name",
         "wbsendit__Contact__c": "contact_id",
         "wbsendit__Activity__c": "activity",
+        "ACTIVITY_DATE": "activity_date",
     },
 }
 

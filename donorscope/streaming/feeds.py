@@ -59,14 +59,17 @@ def _epochs_before(spark: SparkSession, table_path: str, epoch_id: int, schema:
 
 
 def new_distinct_rows(batch: DataFrame, table_path: str, epoch_id: int) -> DataFrame:
-    """Rows of ``batch`` that neither repeat each other nor a row kept by an earlier epoch."""
+    """Rows of ``batch`` that neither repeat each other nor a row kept by an earlier epoch.
+
+    The batch's time range is collected as text, since Python datetimes would shift it by the driver's time zone.
+    """
     spark = batch.sparkSession
     distinct = batch.select(*TRACKING_COLUMNS).dropDuplicates()
-    bounds = distinct.agg(F.min("synced_at").alias("lo"), F.max("synced_at").alias("hi")).first()
+    bounds = distinct.agg(F.min("synced_at").cast("string").alias("lo"), F.max("synced_at").cast("string").alias("hi")).first()
     if bounds["lo"] is None:
         return distinct
     seen = (_epochs_before(spark, table_path, epoch_id, TRACKING_DDL)
-            .where(F.col("synced_at").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))))
+            .where(F.col("synced_at").between(*(F.lit(bounds[b]).cast("timestamp_ntz") for b in ("lo", "hi")))))
     same = None
     for c in TRACKING_COLUMNS:
         cond = distinct[c].eqNullSafe(seen[c])

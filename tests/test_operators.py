@@ -56,7 +56,6 @@ def test_ranks_and_quantiles_match_brute_force(spark, rows_per_bucket):
     for q in probs:
         assert table[q][0] == pytest.approx(np.quantile(present, q, method="linear"))
         assert table[q][1] == pytest.approx(np.quantile(np.array(ys), q, method="linear"))
-    ranks.unpersist()
 
 
 def test_quantiles_of_small_example(spark):
@@ -125,4 +124,3 @@ def test_bucketed_ranking_at_moderate_size(spark):
         below = np.searchsorted(values, x, side="left")
         ties = np.searchsorted(values, x, side="right") - below
         assert pct[x] == pytest.approx((below + (ties + 1) / 2) / len(values))
-    ranks.unpersist()
