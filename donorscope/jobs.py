@@ -25,12 +25,14 @@ from donorscope.plans import audit as AU
 from donorscope.plans import campaigns as C
 from donorscope.plans import churches as CH
 from donorscope.plans import gift_versions as GV
+from donorscope.plans import outreach as O
 from donorscope.plans import personas as P
 from donorscope.plans import reports as R
 from donorscope.session import scratch_path
 from donorscope.sources.contract import check_contract
 from donorscope.sources.extracts import Tables
 from donorscope.sources.extracts import extract_load as _extract_load
+from donorscope.sources.extracts import write_table
 from donorscope.streaming import feeds as S
 
 AS_OF_YEAR = 2024
@@ -558,3 +560,42 @@ def persona_transitions(spark, data_dir):
 def lapsed_value_donors(spark, data_dir):
     """Labelled donors whose latest gift is two or more years old, as a re-engagement list."""
     return P.lapsed_value_donors(_persona(_t(spark, data_dir)).donors)
+
+
+# ---- outreach ----------------------------------------------------------------
+
+def account_rollup_refresh(spark, data_dir):
+    """Giving roll-ups per account from current gifts, with flags where the stored ones disagree; gifts
+    without a known account are written to a table of their own."""
+    t = _t(spark, data_dir)
+    gifts = O.current_closed_gifts(t.opportunity)
+    write_table(O.gifts_without_account(gifts, t.account), scratch_path(spark, "gifts_without_account"), "parquet")
+    return O.account_rollups(gifts, t.account)
+
+
+def acquisition_cohort_value(spark, data_dir):
+    """Active donors and cumulative giving per acquisition year and years since."""
+    return O.cohort_value(O.current_closed_gifts(_t(spark, data_dir).opportunity), AS_OF_YEAR)
+
+
+def campaign_gift_attribution(spark, data_dir):
+    """Gifts per campaign that the household opened or clicked last in the week before; each gift with its
+    campaign is written to a table that the totals are read from."""
+    t = _t(spark, data_dir)
+    path = scratch_path(spark, "credited_gifts")
+    write_table(O.credited_gifts(O.current_closed_gifts(t.opportunity), t.tracking, t.contact), path, "parquet")
+    return O.gifts_per_campaign(spark.read.parquet(path), t.campaign)
+
+
+def donor_return_scores(spark, data_dir):
+    """Each past donor's chance of giving in the report year, learned from earlier years."""
+    return O.donor_return_scores(_persona(_t(spark, data_dir)).gifts, AS_OF_YEAR)
+
+
+def outreach_mailing_list(spark, data_dir):
+    """Mail addresses of labelled donor households that didn't opt out; written as one list per persona."""
+    t = _t(spark, data_dir)
+    addresses = O.mailing_list(t.contact, t.tracking, _persona(t).donors)
+    path = scratch_path(spark, "mailing_lists")
+    addresses.write.partitionBy("persona").parquet(path)
+    return spark.read.schema(addresses.schema).parquet(path).select(*addresses.columns)

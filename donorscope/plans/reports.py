@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from donorscope.operators.literals import literal_frame
@@ -244,3 +245,22 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str, as_of_year: int
                                                            parallelism=parallelism))
     church = attempt("church", lambda: church_report(tables, f"{base}/church", as_of_year, fmt, parallelism))
     return literal_frame(spark, [persona, campaign, church], STATUS_SCHEMA)
+
+
+# Each analysis' headline table and its money column.
+HEADLINES = {"persona": ("persona/classified_donors", "amount_total"),
+             "campaign": ("campaign/top_campaigns_gifts_7d", "gifts_7d_total"),
+             "church": ("church/closed_giving_by_year", "total")}
+
+
+def run_with_totals(spark: SparkSession, data_dir: str, out_dir: str, **options) -> DataFrame:
+    """``run_report`` with the row count and summed money of each headline table: null where it didn't complete."""
+    status = run_report(spark, data_dir, out_dir, **options)
+    rows = []
+    for r in status.collect():
+        path, money = HEADLINES[r["analysis"]]
+        totals = (spark.read.parquet(f"{out_dir.rstrip('/')}/{path}").agg(F.count(F.lit(1)), F.sum(money)).first()
+                  if r["status"] == "ok" else (None, None))
+        rows.append((r["analysis"], r["status"], totals[0], None if totals[0] is None else str(totals[1] or 0)))
+    return literal_frame(spark, rows, "analysis string, status string, result_rows long, result_total string").withColumn(
+        "result_total", F.col("result_total").cast("decimal(38,2)"))
