@@ -19,12 +19,12 @@ from donorscope.streaming import feeds
 
 # Made-up exports with the CRM's headers and only the columns the analyses need.
 EXPORTS = {
-    "d4g_account.csv": [("Id", "npo02__LastCloseDate__c", "Account Record Type", "First_Gift_Year__c"),
+    "crm_account.csv": [("Id", "npo02__LastCloseDate__c", "Account Record Type", "First_Gift_Year__c"),
                         ("A1", "2024-05-01", "Church", "2016"), ("A2", "2023-05-01", "Household Account", "2020"),
                         ("C3", "NA", "N/A", "")],
-    "d4g_opportunity.csv": [("AccountId", "Amount", "CloseDate", "Probability"),
+    "crm_opportunity.csv": [("AccountId", "Amount", "CloseDate", "Probability"),
                             ("A1", "100", "2024-05-01", "100%"), ("A2", "50", "2023-05-01", "100"), ("C3", "70", "2024-01-05", "100")],
-    "d4g_address.csv": [("npsp__Household_Account__c", "npsp__MailingCity__c", "npsp__MailingState__c"),
+    "crm_address.csv": [("npsp__Household_Account__c", "npsp__MailingCity__c", "npsp__MailingState__c"),
                         ("A1", "Some,\n\"Town\"", "Ohio"), ("A2", "NA", "null")],
     "campaign_monitor_extract.csv": [("wbsendit__Campaign_ID__c", "Name", "wbsendit__Num_Opens__c", "wbsendit__Num_Clicks__c",
                                       "NUM_RECIPIENTS", "NUM_UNSUBSCRIBED"), ("K1", "News", "5", "1", "9", "0")],
