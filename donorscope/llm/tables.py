@@ -36,10 +36,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def column_values(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[list, ...]]:
-    """Python lists of the named columns for pieces of at most 1,024 rows, so that long texts
-    are never all held as Python objects at once."""
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most 1,024 rows, so that long texts are never all held as Python objects at once."""
     for batch in batches:
         for start in range(0, batch.num_rows, 1024):
-            piece = batch.slice(start, 1024)
-            yield tuple(piece.column(name).to_pylist() for name in names)
+            yield batch.slice(start, 1024)
+
+
+def column_values(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[list, ...]]:
+    """Python lists of the named columns, piece by piece."""
+    for piece in pieces(batches):
+        yield tuple(piece.column(name).to_pylist() for name in names)

@@ -18,17 +18,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscope.llm.tables import column_values, table
+from donorscope.llm.tables import pieces, table
 from donorscope.session import scratch_path
 
 LANES = 64
 BLOCK_TOKENS = 1 << 16
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000  # about 250 MB in each Python worker
+SENTENCE_MARKS = {*".,;:!?"}
 # The word pattern that byte-level BPE vocabularies of this family are trained with.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -85,10 +87,13 @@ class WordIds(dict):
         self.model = tokenizer.model
         self.letters = byte_letters()
 
-    def __missing__(self, word: str) -> bytes:
+    def asked(self, word: str) -> bytes:
         letters = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-        if len(self) < CACHED_WORDS:
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.asked(word)
+        if len(self) < CACHED_WORDS // 4:
             self[word] = ids
         return ids
 
@@ -102,41 +107,60 @@ class SpacedIds(dict):
 
     def __missing__(self, unit: str) -> bytes:
         if unit.isalpha():
-            return self.words[" " + unit]
-        ids = b"".join(map(self.words.__getitem__, WORDS.findall(" " + unit)))
+            ids = self.words.asked(" " + unit)
+        elif unit[-1:] in SENTENCE_MARKS and unit[:-1].isalpha():
+            return self[unit[:-1]] + self.words[unit[-1]]
+        else:
+            ids = b"".join(map(self.words.__getitem__, WORDS.findall(" " + unit)))
         if len(self) < CACHED_WORDS:
             self[unit] = ids
         return ids
 
 
 @lru_cache(maxsize=2)
-def byte_level_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """Text -> token ids (little-endian 32-bit) of a byte-level BPE tokenizer without normalizer.
+def byte_level_encoder(tokenizer_json: str) -> Callable[[pa.Array], list[bytes]]:
+    """Texts -> token ids of each (little-endian 32-bit), by a byte-level BPE tokenizer without normalizer.
 
-    A single space always starts a word, so text is cut there and repeated units are looked up. Where
-    white space stands before a space, the word pattern runs over the whole text; a text that holds
-    one of the tokenizer's special strings goes through the tokenizer whole.
+    A single space always starts a word, so texts are cut there, and each distinct unit of a batch is
+    looked up once. Where white space stands before a space, the word pattern runs over the whole text; a
+    text that holds one of the tokenizer's special strings goes through the tokenizer whole.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    before_space = [chr(c) + " " for c in range(0x3001) if regex.match(r"\p{White_Space}", chr(c))]
+    special = "|".join(regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "$^."
+    white = "".join(c for c in map(chr, range(0x3001)) if regex.match(r"\p{White_Space}", c))
     words = WordIds(tokenizer)
     spaced = SpacedIds(words)
 
-    def encode(text: str) -> bytes:
-        if any(s in text for s in special):
-            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if any(s in text for s in before_space):
-            return b"".join(map(words.__getitem__, WORDS.findall(text)))
-        first, *rest = text.split(" ")
-        return b"".join([*map(words.__getitem__, WORDS.findall(first)), *map(spaced.__getitem__, rest)])
+    def by_pattern(text: str) -> bytes:
+        return b"".join(map(words.__getitem__, WORDS.findall(text)))
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, special)
+        uncut = pc.or_(whole, pc.match_substring_regex(texts, f"[{white}] "))
+        units = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
+        starts = units.offsets.to_numpy()
+        distinct = units.flatten().dictionary_encode()
+        places = distinct.indices.to_numpy().copy()
+        first = distinct.take(pa.array(starts[:-1])).to_pylist()  # no space stands before these
+        places[starts[:-1]] = len(distinct.dictionary) + np.arange(len(texts))
+        ids = pa.array([*map(spaced.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)), *map(by_pattern, first)],
+                       pa.large_binary()).take(pa.array(places))
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[starts]
+        encoded = [data[a:b].to_pybytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        for i in np.flatnonzero(uncut.to_numpy(zero_copy_only=False)).tolist():
+            text = texts[i].as_py()
+            encoded[i] = (array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                          if whole[i].as_py() else by_pattern(text))
+        return encoded
 
     return encode
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], encode: Callable[[str], bytes], end: bytes,
+def _blocks(batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], list[bytes]], end: bytes,
             bits: int) -> Iterator[pa.RecordBatch]:
     shard = TaskContext.get().partitionId()
     schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()),
@@ -149,9 +173,9 @@ def _blocks(batches: Iterable[pa.RecordBatch], encode: Callable[[str], bytes], e
         values = (shard, block, first, offsets[-1], bits, ids, offsets, packed)
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
-    for doc_ids, texts in column_values(batches, "doc_id", "text"):
-        for doc_id, text in zip(doc_ids, texts):
-            part = encode(text or "") + end
+    for piece in pieces(batches):
+        for doc_id, encoded in zip(piece.column("doc_id").to_pylist(), encode(piece.column("text"))):
+            part = encoded + end
             ids.append(doc_id)
             parts.append(part)
             offsets.append(offsets[-1] + len(part) // 4)

@@ -14,7 +14,7 @@ from donorscope.session import scratch_path
 # Made up for the tests: blanks of all kinds, special strings, characters outside the vocabularies.
 TEXTS = [None, "", " ", "a", "  two  words \n\n and\ttabs ", "x" * 300, "<|endoftext|>A <|ENDOFTEXT|> b<|startoftext|>",
          "ΑΣ ΣΑΣ İx", "é e\u0301 \u0301a", "a\x1cb \x1f c", "日本 語😀", "▁a▁▁b", "<s> </s><unk>", "1234 don't I'LL ''s",
-         "ends with blanks   ", "The quick brown fox. " * 50]
+         "ends with blanks   ", "Plain words, cut at blanks;\nagain: plain! 12, x1. a.. é?", "The quick brown fox. " * 50]
 
 
 def _folder(name: str) -> str:
