@@ -10,7 +10,7 @@ on only links that span its groups, so a group of many copies costs about as muc
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from donorscope.llm.components import connected_components
-from donorscope.llm.tables import ASCII_LOWER, column_values, table, written
+from donorscope.llm.tables import ASCII_LOWER, column_values, kept_between_tasks, table, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.85
@@ -50,7 +50,7 @@ class WordHashes(dict):
         return value
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def word_hashes() -> WordHashes:
     """One table for all tasks of a worker."""
     return WordHashes()

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from donorscope.llm.tables import column_values, table
+from donorscope.llm.tables import column_values, kept_between_tasks, table
 from donorscope.llm.transducer import Transducer
 
 SPACE = "▁"
@@ -120,7 +120,7 @@ class Pieces(dict):
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
+@kept_between_tasks
 def pieces(model: bytes) -> Pieces:
     """One compiled model for all tasks of a worker."""
     return Pieces(model)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +37,34 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_kept: dict[tuple, object] = {}
+_used: set[tuple] = set()
+
+
+def kept_between_tasks(build: Callable) -> Callable:
+    """Keep what ``build`` returns for the next tasks of a Python worker, until one does without it.
+
+    Word tables and compiled vocabularies take some hundred MB, and a worker serves one operator after another.
+    """
+    @wraps(build)
+    def kept(*args):
+        key = (build, *args)
+        _used.add(key)
+        if key not in _kept:
+            _kept[key] = build(*args)
+        return _kept[key]
+    return kept
+
+
+def _free_unused() -> None:
+    for key in _kept.keys() - _used:
+        del _kept[key]
+    _used.clear()
+
+
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of at most 1,024 rows, so that long texts are never all held as Python objects at once."""
+    """A task's batches in pieces of at most 1,024 rows, so that long texts are never all held as Python objects at once."""
+    _free_unused()
     for batch in batches:
         for start in range(0, batch.num_rows, 1024):
             yield batch.slice(start, 1024)

@@ -13,14 +13,13 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscope.llm.tables import column_values, table
+from donorscope.llm.tables import column_values, kept_between_tasks, table
 from donorscope.llm.token_files import byte_letters
 from donorscope.llm.transducer import Transducer
 
@@ -82,7 +81,7 @@ class WordCounts(dict):
         return sum(map(self.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=2)
+@kept_between_tasks
 def word_counts(tokenizer_json: str) -> WordCounts:
     """One compiled tokenizer for all tasks of a worker."""
     return WordCounts(tokenizer_json)

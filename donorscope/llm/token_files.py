@@ -14,7 +14,6 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscope.llm.tables import pieces, table
+from donorscope.llm.tables import kept_between_tasks, pieces, table
 from donorscope.session import scratch_path
 
 LANES = 64
@@ -117,7 +116,7 @@ class SpacedIds(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
+@kept_between_tasks
 def byte_level_encoder(tokenizer_json: str) -> Callable[[pa.Array], list[bytes]]:
     """Texts -> token ids of each (little-endian 32-bit), by a byte-level BPE tokenizer without normalizer.
 

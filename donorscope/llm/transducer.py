@@ -10,6 +10,7 @@ kept, so a symbol costs one lookup once its step is known.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 MAX_STEPS = 600_000
@@ -36,11 +37,16 @@ class Transducer:
         self.steps = 0
         if len(self.fits) > MAX_STEPS:
             self.fits.clear()
-        self.states: dict[tuple, dict] = {}
-        self.start = self._state(((id(self.root), None, 0),), [(self.root, None, 0)])
+        self.states: dict[bytes, dict] = {}
+        self.start = self._state([(self.root, None, 0)])
 
-    def _state(self, key: tuple, growing: list) -> dict:
-        return self.states.setdefault(key, {None: growing})
+    def _state(self, growing: list) -> dict:
+        """The state with these growing pieces; its key is packed, as there are many states."""
+        key = array("q", [x for n, b, c in growing for x in (id(n), -1 if b is None else b, c)]).tobytes()
+        state = self.states.get(key)
+        if state is None:
+            state = self.states[key] = {None: growing}
+        return state
 
     def merged(self, symbols: Iterable[str]) -> list[tuple]:
         """The encoding of ``symbols`` by the merge rules themselves: lowest rank first, leftmost first."""
@@ -73,7 +79,7 @@ class Transducer:
         if last is None:
             raise KeyError(symbol)
         growing = [(n, b, c - gain) for n, b, c in grown if len(n) > (None in n)] + [(self.root, last, 0)]
-        to = self._state(tuple((id(n), b, c) for n, b, c in growing), growing)
+        to = self._state(growing)
         state[symbol] = found = (to, last, gain)
         self.steps += 1
         return found
