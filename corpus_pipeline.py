@@ -31,8 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
-    return without_repeated_lines(docs)
+    """All documents; of a line that ten or more of them share, only the first occurrence stays."""
+    return without_repeated_lines(docs, keep_first=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
