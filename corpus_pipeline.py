@@ -22,6 +22,8 @@ from donorscope.llm.sentence_pieces import encode_documents
 from donorscope.llm.tables import table, written
 from donorscope.llm.toxicity import fit_toxicity, score_toxicity
 
+NEAR_COPY = 0.8  # share of common shingles from which on one of two documents is enough
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model learned from the labelled ones doesn't find toxic."""
@@ -37,7 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    return one_per_group(docs)
+    return one_per_group(docs, NEAR_COPY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ HASHES = 64
 TREES = 10
 NODE_LIMIT = 1000
 MAX_DEPTH = 30
-LIKELY = 0.65  # share of equal minwise hashes from which on full sets are compared
+MARGIN = 4.5  # standard deviations that a pair's share of equal minwise hashes may lie below its similarity
 SMALL_CLUSTER = 32
 CACHED_WORDS = 400_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -91,12 +91,17 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_hash", "minwise"])
 
 
-def _children(nodes: np.ndarray, lowest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def likely_from(similarity: float) -> float:
+    """The share of equal minwise hashes from which on full sets are compared."""
+    return similarity - MARGIN * (similarity * (1 - similarity) / HASHES) ** 0.5
+
+
+def _children(nodes: np.ndarray, lowest: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """(row, child) for each row's node and minwise hashes. A node branches by one coordinate, and with
-    the chance 1 / SIMILARITY - 1 by a second one, so that similar sets meet on about one path."""
+    the chance 1 / similarity - 1 by a second one, so that similar sets meet on about one path."""
     picks = mixed(nodes + ODD)
     rows, children = [], []
-    for i, chosen in enumerate((np.ones(len(nodes), bool), (picks >> np.uint64(40)) < np.uint64((1 / SIMILARITY - 1) * 2 ** 24))):
+    for i, chosen in enumerate((np.ones(len(nodes), bool), (picks >> np.uint64(40)) < np.uint64((1 / similarity - 1) * 2 ** 24))):
         at = np.flatnonzero(chosen)
         coordinate = (picks[at] >> np.uint64(12 * i)) % np.uint64(HASHES)
         value = lowest[at, coordinate.astype(int)].astype(np.uint64)
@@ -109,7 +114,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
 
 
-def _branched(batches: Iterable[pa.RecordBatch], roots: int = 0) -> Iterator[pa.RecordBatch]:
+def _branched(batches: Iterable[pa.RecordBatch], similarity: float, roots: int = 0) -> Iterator[pa.RecordBatch]:
     """(node, id) one level down; from ``roots`` trees' roots if the rows have no node yet."""
     for batch in batches:
         if batch.num_rows:
@@ -117,17 +122,17 @@ def _branched(batches: Iterable[pa.RecordBatch], roots: int = 0) -> Iterator[pa.
             starts = ([np.full(len(ids), tree, np.uint64) for tree in range(roots)] if roots
                       else [batch.column("node").to_numpy().astype(np.int64).view(np.uint64)])
             for nodes in starts:
-                rows, children = _children(nodes, lowest)
+                rows, children = _children(nodes, lowest, similarity)
                 yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), pa.array(ids[rows])], names=["node", "id"])
 
 
-def tree_nodes(classes: DataFrame, trees: int = TREES, limit: int = NODE_LIMIT) -> DataFrame:
+def tree_nodes(classes: DataFrame, trees: int = TREES, limit: int = NODE_LIMIT, similarity: float = SIMILARITY) -> DataFrame:
     """(node, id) of nodes with 2 to ``limit`` classes, where no further branching is needed.
 
     ``classes`` has id and minwise. Sets that still crowd a node after ``MAX_DEPTH`` branchings agree almost
     everywhere; they are put in order into nodes that overlap by half, so each meets its neighbours.
     """
-    level = classes.mapInArrow(lambda b: _branched(b, trees), "node long, id long")
+    level = classes.mapInArrow(lambda b: _branched(b, similarity, trees), "node long, id long")
     small = []
     for depth in range(MAX_DEPTH):
         level = written(level.distinct() if depth else level, "tree-level")
@@ -137,7 +142,7 @@ def tree_nodes(classes: DataFrame, trees: int = TREES, limit: int = NODE_LIMIT)
         if large.isEmpty():
             break
         crowded = level.join(large, "node").join(classes, "id").select("node", "id", "minwise")
-        level = crowded.mapInArrow(_branched, "node long, id long")
+        level = crowded.mapInArrow(lambda b: _branched(b, similarity), "node long, id long")
     else:
         half = F.floor(F.percent_rank().over(_by_node()) * F.col("count") * 2 / limit)
         blocks = level.join(large, "node").withColumn("block", half)
@@ -181,15 +186,15 @@ def linked(n: int, neighbours: Callable[[int], np.ndarray]) -> np.ndarray:
     return label
 
 
-def _likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likely(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """(cluster, id) of the classes in a node that look similar to another one there.
 
     Small clusters are named by their smallest class, so that equal ones from several trees become one.
     """
-    clusters, members = [], []
+    clusters, members, enough = [], [], likely_from(similarity) * HASHES
     for node in groups(batches, "node"):
         ids, lowest = node.column("id").to_numpy(), _matrix(node.column("minwise"))
-        label = linked(len(ids), lambda i: np.flatnonzero((lowest == lowest[i]).sum(1) >= LIKELY * HASHES))
+        label = linked(len(ids), lambda i: np.flatnonzero((lowest == lowest[i]).sum(1) >= enough))
         sizes = np.bincount(label, minlength=len(ids))[label]
         name = np.where(sizes <= SMALL_CLUSTER, ids[label], ids[label] ^ np.int64(node.column("node")[0].as_py()))
         clusters.append(name[sizes > 1])
@@ -201,7 +206,7 @@ def _likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (clusters, members)], names=["cluster", "id"])
 
 
-def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """(a, b): spanning links of each cluster's groups, every link confirmed on the full sets."""
     for cluster in groups(batches, "cluster"):
         ids, sets = cluster.column("id").to_numpy(), [shingles(t) for t in cluster.column("text").to_pylist()]
@@ -215,16 +220,17 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mine[own] = True
             common = np.add.reduceat(mine[places], starts, dtype=np.int64)
             mine[own] = False
-            return np.flatnonzero(common * 100 >= round(SIMILARITY * 100) * (sizes + sizes[i] - common))
+            return np.flatnonzero(common * 10_000 >= round(similarity * 10_000) * (sizes + sizes[i] - common))
 
         label = linked(len(ids), similar)
         other = np.flatnonzero(label != np.arange(len(ids)))
         yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[label[other]])], names=["a", "b"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles, component_id (the smallest doc_id it is linked with,
-    directly or through others) and kept (it is that document).
+    directly or through others) and kept (it is that document). Documents are linked if they share at least
+    ``similarity`` of their shingles.
 
     Texts that are null or have no words have no shingles and no links. Ids are expected to be unique: rows
     that share one are kept or dropped together; a row without id is kept and has no component. Other
@@ -235,12 +241,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = written(sketches.where("set_hash IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_hash")
                       .agg(F.min("doc_id").alias("id"), F.first("minwise").alias("minwise")), "classes")
     one_each = classes.select("id", "minwise").dropDuplicates(["id"])
-    nodes = tree_nodes(one_each).join(one_each, "id").select("node", "id", "minwise")
+    nodes = tree_nodes(one_each, similarity=similarity).join(one_each, "id").select("node", "id", "minwise")
     likely = written(nodes.repartition("node").sortWithinPartitions("node", "id")
-                     .mapInArrow(_likely, "cluster long, id long").distinct(), "likely")
+                     .mapInArrow(lambda b: _likely(b, similarity), "cluster long, id long").distinct(), "likely")
     members = likely.join(texts, F.col("id") == F.col("doc_id"))
     links = (members.select("cluster", "id", "text").repartition("cluster").sortWithinPartitions("cluster", "id")
-             .mapInArrow(_confirmed, "a long, b long"))
+             .mapInArrow(lambda b: _confirmed(b, similarity), "a long, b long"))
     components = connected_components(links)
     by_class = classes.join(components, "id", "left").select("set_hash", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
@@ -249,9 +255,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def one_per_group(docs: DataFrame) -> DataFrame:
+def one_per_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without the documents that a document with a smaller id stands for."""
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
+    dropped = near_duplicates(docs, similarity).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
     return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
 
 

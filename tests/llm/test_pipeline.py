@@ -11,3 +11,11 @@ def test_one_of_many_copies_keeps_its_text(spark):
     kept = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
     assert len(kept) == 13 and kept[0] == copied and kept[20] == "another text"
     assert not any(kept[i] for i in range(1, 12))
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]
+    changed = [*words[:50], "other", *words[51:90], "another", *words[91:]]  # 90 of 110 shingles in common
+    far = [*words[:20], "x", *words[21:50], "y", *words[51:80], "z", *words[81:]]  # 85 of 115
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((words, changed, far))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
