@@ -3,8 +3,9 @@
 Features: densities of insults, in plain and in disguised spelling, from a word list and from word
 stems learned from labelled documents; insults close to words that address the reader; capitals,
 exclamation marks and other signs. Trees and calibration are fitted on separate parts of a bounded
-sample of labelled documents, and the stems that a sample document is judged by are learned from
-other documents.
+sample of each class of labelled documents, weighted by how frequent the class is, and the stems that
+a sample document is judged by are learned from other documents. With too few labels for that, the word
+list alone decides.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscope.llm.quality import fold, labelled_sample
+from donorscope.llm.quality import fold
 from donorscope.llm.tables import column_values, table, written
 
-MAX_TRAINING_DOCS = 8_000
+MAX_CLASS_DOCS = 8_000  # training documents of each class
+MIN_CLASS_DOCS = 10
 MAX_STEMS = 20_000
 STEM_LENGTHS = range(3, 9)
 FOLDS = 4
@@ -145,12 +147,12 @@ class ToxicityModel:
     """Learned stems, boosted trees and the calibration of their margin."""
 
     def __init__(self, sample: DataFrame, stems: list[Stems]):
-        """Fit on (doc_id, label, features): three quarters for the trees, the rest for the calibration."""
+        """Fit on (doc_id, label, features, weight): three quarters for the trees, the rest for the calibration."""
         self.stems = stems
         part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
         rows = sample.withColumn("label", F.col("label").cast("double"))
-        self.trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=5).fit(rows.where(part != 0))
-        self.calibration = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(
+        self.trees = GBTClassifier(weightCol="weight", maxIter=20, maxDepth=4, stepSize=0.2, seed=5).fit(rows.where(part != 0))
+        self.calibration = IsotonicRegression(weightCol="weight", featuresCol="margin", predictionCol="score").fit(
             self._margins(rows.where(part == 0)))
 
     def _margins(self, rows: DataFrame) -> DataFrame:
@@ -164,26 +166,54 @@ class ToxicityModel:
         return self.calibration.transform(self._margins(rows)).select("doc_id", "score")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, limit: int = MAX_TRAINING_DOCS) -> ToxicityModel | None:
-    """Fit on at most ``limit`` documents that ``labels`` marks and ``usable`` allows; None if fewer than
-    ten documents of either class are there."""
-    chosen = labelled_sample(docs, labels, "toxic", usable, limit).withColumn(
+def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, limit: int = MAX_CLASS_DOCS) -> ToxicityModel | None:
+    """Fit on documents that ``labels`` marks and ``usable`` allows, at most ``limit`` of each class, chosen
+    by a hash of their ids; None if fewer than ten documents of either class are there."""
+    marked = (labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")))
+    toxic, clean = (marked.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit) for label in (1, 0))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.unionByName(clean)), "doc_id").withColumn(
         "fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
     chosen = written(chosen, "toxicity-texts")
     classes = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
-    if min(classes.get(0, 0), classes.get(1, 0)) < 10:
+    if min(classes.get(0, 0), classes.get(1, 0)) < MIN_CLASS_DOCS:
         return None
+    there = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
+    toxic_weight, clean_weight = (max(1.0, there[label] / limit) for label in (1, 0))
     stems = learn_stems(chosen)
-    return ToxicityModel(written(with_features(chosen, stems), "toxicity-sample"), stems)
+    weight = F.when(F.col("label") == 1, toxic_weight).otherwise(clean_weight)
+    return ToxicityModel(written(with_features(chosen, stems).withColumn("weight", weight), "toxicity-sample"), stems)
+
+
+def word_list_score(features: list[float]) -> float:
+    """A score from 0 to 1 by listed insults only; 0.5 and more for texts that are full of them.
+
+    One word that is listed in one language and harmless in another, like the German article "die", can be
+    frequent, so it takes different insults, or disguised ones, and more of them in a longer text.
+    """
+    named = dict(zip(FEATURES, features))
+    found = max(0.0, named["different"] - 1) + named["disguised"] + named["spelled_out"]
+    return found / (found + 1 + np.expm1(named["log_words"]) / 500)
+
+
+def _word_list_scores(docs: DataFrame) -> DataFrame:
+    """(doc_id, score) of ``docs`` (doc_id, text)."""
+    def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = Stems({}, np.zeros((FOLDS, 2)))
+        for ids, texts in column_values(batches, "doc_id", "text"):
+            found = [float(word_list_score(text_features(t or "", none))) for t in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.float64())], names=["doc_id", "score"])
+
+    return docs.selectExpr("cast(doc_id AS long) doc_id", "text").mapInArrow(scores, "doc_id long, score double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, score from 0 to 1 and predicted (1 from 0.5 on).
 
-    A null or empty text has all features at 0. Without a model every score is 0. Repeated rows get
-    equal scores; other columns are ignored.
+    A null or empty text has all features at 0. Without a model the list of insults decides. Repeated rows
+    get equal scores; other columns are ignored.
     """
-    scored = model.scores(docs) if model else docs.select("doc_id", F.lit(0.0).alias("score"))
+    scored = model.scores(docs) if model else _word_list_scores(docs)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

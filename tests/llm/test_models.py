@@ -44,6 +44,19 @@ def test_held_out_accuracy_and_odd_rows(spark, corpus, label):
     assert nothing is None and score(odd, nothing).count() == 5
 
 
+def test_insults_are_found_without_enough_labels(spark, corpus):
+    texts = ["You stupid idiot, you pathetic loser!", "Die Katze und die Maus sehen die Sonne, die scheint.", None]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert toxicity.fit_toxicity(docs, corpus[1].where("false"), F.lit(True)) is None
+    assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, None).collect()} == {0: 1, 1: 0, 2: 0}
+
+
+def test_rare_toxic_labels_all_reach_the_sample(spark, corpus):
+    docs, labels = corpus
+    rare = labels.where("toxic = 0 OR doc_id < 60")
+    assert toxicity.fit_toxicity(docs, rare, F.lit(True), limit=40) is not None
+
+
 def test_disguised_insults_are_counted():
     features = toxicity.text_features("You id1ot, i d i o t and m.o.r.o.n!", toxicity.Stems({}, np.zeros((toxicity.FOLDS, 2))))
     named = dict(zip(toxicity.FEATURES, features))
