@@ -28,8 +28,10 @@ NEAR_COPY = 0.8  # share of common shingles from which on one of two documents i
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model learned from the labelled ones doesn't find toxic."""
     model = fit_toxicity(docs, table(spark, data_dir, "labels"), F.lit(True))
-    toxic = score_toxicity(docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    # Ids can be missing or shared, so a row is known by its id and text together.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    toxic = score_toxicity(rows, model).where("predicted = 1").select(F.col("doc_id").alias("_toxic"))
+    return docs.join(toxic, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_toxic"), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

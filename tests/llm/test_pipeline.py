@@ -19,3 +19,12 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
     far = [*words[:20], "x", *words[21:50], "y", *words[51:80], "z", *words[81:]]  # 85 of 115
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((words, changed, far))], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
+def test_toxic_rows_go_by_id_and_text(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    insults, clean = "You stupid idiot, you pathetic loser!", "The river runs past old walls."  # made up
+    docs = spark.createDataFrame([(None, insults), (None, clean), (1, insults), (1, clean), (2, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(None, clean), (1, clean), (2, None)}
