@@ -25,11 +25,11 @@ def _expected(docs: dict, items: dict, k: int) -> set[tuple]:
     found_in = Counter(term for c in counts.values() for term in c)
     rows = set()
     for item, text in items.items():
-        scores = []
+        scores, wanted = [], _terms(text)
         for i, c in counts.items():
             m = 100 - 25 + 25 * c.total() * n_docs // n_terms
             score = sum(n * math.floor(1000 * math.log((2 * n_docs + 2) / (2 * found_in[t] + 1)))
-                        * (1_000_000_000 * c[t] // (1000 * c[t] + 12 * m)) for t, n in _terms(text).items() if t in c)
+                        * (1_000_000_000 * c[t] // (1000 * c[t] + 12 * m)) for t, n in wanted.items() if t in c)
             if score > 0:
                 scores.append((-score, i))
         rows |= {(item, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)}
