@@ -3,8 +3,10 @@
 Documents are sets of five-word shingles. Equal sets are one class from the start. Independent
 trees branch the classes by minwise hashes: a node picks coordinates by its own hash, and classes
 go to the same child where they agree there. Nodes with few classes are compared exhaustively,
-first on their minwise hashes; what looks similar is then compared on the full sets. A node hands
-on only links that span its groups, so a group of many copies costs about as much as its size.
+first on their minwise hashes; what looks similar is then compared on the full sets. Where very many
+texts extend one shared text, nodes stay crowded; their sets are then also compared with the node's
+smallest ones, block by block. A node hands on only links that span its groups, so a group of many
+copies costs about as much as its size.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from donorscope.llm.components import connected_components
@@ -27,6 +29,8 @@ HASHES = 64
 TREES = 10
 NODE_LIMIT = 1000
 MAX_DEPTH = 30
+POOLED_EVERY = 10  # branchings after which crowded nodes are also compared with their smallest sets
+SMALLEST = 100
 MARGIN = 4.5  # standard deviations that a pair's share of equal minwise hashes may lie below its similarity
 SMALL_CLUSTER = 32
 CACHED_WORDS = 400_000
@@ -126,11 +130,26 @@ def _branched(batches: Iterable[pa.RecordBatch], similarity: float, roots: int =
                 yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), pa.array(ids[rows])], names=["node", "id"])
 
 
-def tree_nodes(classes: DataFrame, trees: int = TREES, limit: int = NODE_LIMIT, similarity: float = SIMILARITY) -> DataFrame:
+def _with_smallest(crowded: DataFrame, smallest: int, block: int) -> DataFrame:
+    """(node, id): crowded nodes cut into blocks of about ``block`` sets, each with the node's ``smallest`` sets.
+
+    Many texts that each add words to a shared one are linked to it, though not to each other, and it is the
+    smallest set among them. ``crowded`` has node, count, id and n_shingles.
+    """
+    blocks = F.ceil(F.col("count") / block)
+    place = F.row_number().over(Window.partitionBy("node").orderBy("n_shingles", "id"))  # limited before the shuffle, too
+    least = crowded.withColumn("place", place).where(F.col("place") <= smallest)
+    return (crowded.select("node", F.pmod(F.xxhash64("id"), blocks).alias("block"), "id")
+            .unionByName(least.select("node", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "id"))
+            .select(F.xxhash64("node", "block").alias("node"), "id").distinct())
+
+
+def tree_nodes(classes: DataFrame, trees: int = TREES, limit: int = NODE_LIMIT, similarity: float = SIMILARITY,
+               smallest: int = 0) -> DataFrame:
     """(node, id) of nodes with 2 to ``limit`` classes, where no further branching is needed.
 
-    ``classes`` has id and minwise. Sets that still crowd a node after ``MAX_DEPTH`` branchings agree almost
-    everywhere; they are put in order into nodes that overlap by half, so each meets its neighbours.
+    ``classes`` has id and minwise. With ``smallest``, it has n_shingles too, and nodes that are crowded after every
+    ``POOLED_EVERY`` branchings add blocks of their sets together with their smallest ones.
     """
     level = classes.mapInArrow(lambda b: _branched(b, similarity, trees), "node long, id long")
     small = []
@@ -141,20 +160,13 @@ def tree_nodes(classes: DataFrame, trees: int = TREES, limit: int = NODE_LIMIT,
         large = written(sizes.where(F.col("count") > limit), "large-nodes")
         if large.isEmpty():
             break
-        crowded = level.join(large, "node").join(classes, "id").select("node", "id", "minwise")
-        level = crowded.mapInArrow(lambda b: _branched(b, similarity), "node long, id long")
-    else:
-        half = F.floor(F.percent_rank().over(_by_node()) * F.col("count") * 2 / limit)
-        blocks = level.join(large, "node").withColumn("block", half)
-        small.append(blocks.select(F.explode(F.array(F.xxhash64("node", "block"), F.xxhash64("node", F.col("block") + 1)))
-                                   .alias("node"), "id"))
+        crowded = level.join(large, "node").join(classes, "id")
+        if smallest and depth % POOLED_EVERY == POOLED_EVERY - 1:
+            small.append(_with_smallest(crowded, smallest, limit - smallest))
+        level = crowded.select("node", "id", "minwise").mapInArrow(lambda b: _branched(b, similarity), "node long, id long")
     return reduce(DataFrame.unionByName, small)
 
 
-def _by_node() -> WindowSpec:
-    return Window.partitionBy("node").orderBy("id")
-
-
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Consecutive rows with an equal ``key``, one table for each."""
     carried: list[pa.RecordBatch] = []
@@ -239,9 +251,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = docs.selectExpr("cast(doc_id AS long) doc_id", "text")
     sketches = written(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_hash binary, minwise binary"), "sketches")
     classes = written(sketches.where("set_hash IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_hash")
-                      .agg(F.min("doc_id").alias("id"), F.first("minwise").alias("minwise")), "classes")
-    one_each = classes.select("id", "minwise").dropDuplicates(["id"])
-    nodes = tree_nodes(one_each, similarity=similarity).join(one_each, "id").select("node", "id", "minwise")
+                      .agg(F.min("doc_id").alias("id"), F.first("minwise").alias("minwise"), F.first("n_shingles").alias("n_shingles")), "classes")
+    one_each = classes.select("id", "minwise", "n_shingles").dropDuplicates(["id"])
+    nodes = tree_nodes(one_each, similarity=similarity, smallest=SMALLEST).join(one_each, "id").select("node", "id", "minwise")
     likely = written(nodes.repartition("node").sortWithinPartitions("node", "id")
                      .mapInArrow(lambda b: _likely(b, similarity), "cluster long, id long").distinct(), "likely")
     members = likely.join(texts, F.col("id") == F.col("doc_id"))
@@ -258,7 +270,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 def one_per_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without the documents that a document with a smaller id stands for."""
     dropped = near_duplicates(docs, similarity).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
