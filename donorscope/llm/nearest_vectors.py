@@ -158,12 +158,15 @@ def _best(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     found = {"query_id": [], "ids": [], "score": []}
     if len(queries) and len(stored):
         ids, points = stored["ids"].to_pylist(), _matrix(stored["vector"])
-        first, few = np.array([i[0] for i in ids]), min(len(ids), 4 * (k + 1))
+        first, last = np.array([i[0] for i in ids]), min(len(ids), k + 1) - 1
+        rounding = 1e-12 * (points * points).sum(1).max()
         for start in range(0, len(queries), 256):
             part = queries.slice(start, 256)
             asked = _matrix(part["vector"])
-            close = np.argpartition(squared_distances(asked, points), few - 1, axis=1)[:, :few]
-            for query_id, vector, near in zip(part["query_id"].to_pylist(), asked, close):
+            squares = squared_distances(asked, points)
+            least = np.partition(squares, last, axis=1)[:, last] + rounding + 1e-12 * (asked * asked).sum(1)
+            for query_id, vector, square, most in zip(part["query_id"].to_pylist(), asked, squares, least):
+                near = np.flatnonzero(square <= most)  # all that are equally near, for the smaller ids to win
                 score = np.sqrt(((points[near] - vector) ** 2).sum(1))
                 for i in np.lexsort((first[near], score))[:k + 1]:
                     found["query_id"].append(query_id)
@@ -177,7 +180,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     """For each row of ``vectors`` (id, vector) where ``is_query`` holds, the ``k`` nearest other rows found:
     query_id, rank (from 1), vec_id, score (Euclidean distance). Ties go to the smaller id.
 
-    Unusable vectors (see ``distinct_vectors``) neither ask nor answer. Fewer than ``k`` other rows give all
+    Unusable vectors (see ``usable_vectors``) neither ask nor answer. Fewer than ``k`` other rows give all
     of them, an empty table gives none. Ids are expected to be unique.
     """
     rows = usable_vectors(vectors)
