@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from donorscope.llm.quality import fold
@@ -149,8 +149,10 @@ class ToxicityModel:
     def __init__(self, sample: DataFrame, stems: list[Stems]):
         """Fit on (doc_id, label, features, weight): three quarters for the trees, the rest for the calibration."""
         self.stems = stems
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
-        rows = sample.withColumn("label", F.col("label").cast("double"))
+        # Each class is dealt out on its own, so that both parts hold some of the rarer one.
+        in_class = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+        rows = sample.withColumn("part", F.row_number().over(in_class) % 4).withColumn("label", F.col("label").cast("double"))
+        part = F.col("part")
         self.trees = GBTClassifier(weightCol="weight", maxIter=20, maxDepth=4, stepSize=0.2, seed=5).fit(rows.where(part != 0))
         self.calibration = IsotonicRegression(weightCol="weight", featuresCol="margin", predictionCol="score").fit(
             self._margins(rows.where(part == 0)))
