@@ -45,7 +45,11 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 def _runs(batches: Iterable[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
-    """Rows of runs with ``min_docs`` documents, and of the partition's first and last run (``edge``)."""
+    """Rows of runs with ``min_docs`` documents, and of the partition's first and last run (``edge``).
+
+    A run that goes on in the next batch is written out as soon as it has ``min_docs`` documents; only one row of each
+    of them is carried on, and written again, to stand for the run.
+    """
     carried, first = None, True
 
     def rows(columns: list[np.ndarray], last: bool) -> tuple[pa.RecordBatch, list[np.ndarray]]:
@@ -54,15 +58,20 @@ def _runs(batches: Iterable[pa.RecordBatch], min_docs: int) -> Iterator[pa.Recor
         new_line = np.append(True, (line[1:] != line[:-1]) | (check[1:] != check[:-1]))
         starts = np.flatnonzero(new_line)
         docs = np.add.reduceat(new_line | np.append(True, doc[1:] != doc[:-1]), starts, dtype=np.int64)
-        end = len(line) if last else starts[-1]
+        sure = docs[-1] >= min_docs
+        end = len(line) if last or sure else starts[-1]
         edge = np.zeros(len(starts), bool)
         edge[0] |= first
         edge[-1] |= last
-        first = first and end == 0
+        first = first and starts[-1] == 0
+        carried = np.arange(starts[-1], len(line))
+        if sure:
+            own = doc[starts[-1]:]
+            carried = starts[-1] + np.flatnonzero(np.append(True, own[1:] != own[:-1]))[:min_docs]
         sizes = np.diff(np.append(starts, len(line)))
         kept = np.flatnonzero(np.repeat((docs >= min_docs) | edge, sizes)[:end])
         found = [pa.array(c[kept]) for c in (*columns, np.repeat(edge, sizes), new_line)]
-        return pa.RecordBatch.from_arrays(found, names=[*COLUMNS, "edge", "first"]), [c[end:] for c in columns]
+        return pa.RecordBatch.from_arrays(found, names=[*COLUMNS, "edge", "first"]), [c[carried] for c in columns]
 
     for batch in batches:
         if batch.num_rows:
@@ -132,10 +141,12 @@ def with_kept_text(docs: DataFrame, **options) -> DataFrame:
                          F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"))
 
 
-def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with the text of documents that held dropped lines cut to the others; all rows and columns stay."""
+def without_repeated_lines(docs: DataFrame, drop_emptied: bool = False, **options) -> DataFrame:
+    """``docs`` with the text of documents that held dropped lines cut to the others; all columns stay, and all rows
+    but, with ``drop_emptied``, those that have lost all their text."""
     text = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    return with_kept_text(docs, **options).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    there = (F.col("n_dropped") == 0) | (F.btrim("kept", F.lit(BLANKS)) != "") | F.lit(not drop_emptied)
+    return with_kept_text(docs, **options).where(there).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def line_report(docs: DataFrame, **options) -> DataFrame:
