@@ -1,7 +1,8 @@
 """Turning raw documents into clean, tokenized training data, stage by stage.
 
 Each stage is a function of (spark, docs, data_dir) that returns what it keeps of ``docs``; the last
-one returns token ids. ``run`` writes every stage's result before the next one starts, so a lost
+one returns token ids. Rows without text or id, repeated rows and other columns pass through every stage
+as they are, unless a stage says otherwise; an empty table stays empty. ``run`` writes every stage's result before the next one starts, so a lost
 executor or a restart never repeats finished stages' work.
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
@@ -31,12 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     # Ids can be missing or shared, so a row is known by its id and text together.
     rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
     toxic = score_toxicity(rows, model).where("predicted = 1").select(F.col("doc_id").alias("_toxic"))
-    return docs.join(toxic, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_toxic"), "left_anti")
+    return docs.join(toxic, F.xxhash64(docs["doc_id"], docs["text"]) == toxic["_toxic"], "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents; of a line that ten or more of them share, only the first occurrence stays."""
-    return without_repeated_lines(docs, keep_first=True)
+    """Of a line that ten or more documents share, only the first occurrence stays; documents that lose all their
+    text go with it."""
+    return without_repeated_lines(docs, keep_first=True, drop_emptied=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
