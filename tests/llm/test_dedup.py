@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from donorscope.llm import decontamination, line_dedup, near_duplicates
@@ -85,6 +86,32 @@ def test_crowded_nodes_branch_until_they_are_small(docs):
     assert sizes and max(sizes) <= 4
 
 
+def test_a_shared_text_meets_the_many_that_extend_it(spark):
+    """Made up: each text adds words of its own, so it is near the shared text but not near the others."""
+    shared = [f"w{i}" for i in range(100)]
+    texts = [(i, " ".join([*shared, *(f"own{i}-{j}" for j in range(14 if i else 0))])) for i in range(600)]
+    sets = spark.createDataFrame(texts, "doc_id long, text string").repartition(4).mapInArrow(
+        near_duplicates._sketches, "doc_id long, n_shingles long, set_hash binary, minwise binary")
+    nodes = near_duplicates.tree_nodes(sets.selectExpr("doc_id AS id", "minwise", "n_shingles"), limit=40, smallest=5)
+    met = nodes.join(nodes.where("id = 0").select("node").distinct(), "node").select("id").distinct().count()
+    assert met >= 0.97 * len(texts)
+
+
+@pytest.mark.parametrize("size", [1, 7, 50])
+def test_runs_of_lines_are_the_same_for_any_batches(size):
+    """A run over many batches is written out in parts, and stands for itself at the partition's edges."""
+    rng = random.Random(2)
+    rows = sorted({(line, 0, doc, 0, place) for line, docs in ((1, 40), (2, 3), (3, 90), (4, 2), (5, 60))
+                   for doc in range(docs) for place in range(rng.randrange(1, 4))})
+    table = pa.table(dict(zip(line_dedup.COLUMNS, map(pa.array, zip(*rows)))))
+    found = [r for b in line_dedup._runs(table.to_batches(max_chunksize=size), 10) for r in b.to_pylist()]
+    assert {(r["line"], r["doc"], r["place"]) for r in found} == {(r[0], r[2], r[4]) for r in rows if r[0] in (1, 3, 5)}
+    inner = {(r["doc"], r["place"]) for r in found if r["line"] == 3 and r["first"]}
+    assert inner == {(0, 0)} and not any(r["edge"] for r in found if r["line"] == 3)
+    assert len({r["doc"] for r in found if r["line"] == 1 and r["edge"]}) >= 10
+    assert len({r["doc"] for r in found if r["line"] == 5 and r["edge"]}) >= 10
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(5, i) for i in range(50, 60)] + [(70, 70)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -57,6 +57,21 @@ def test_rare_toxic_labels_all_reach_the_sample(spark, corpus):
     assert toxicity.fit_toxicity(docs, rare, F.lit(True), limit=40) is not None
 
 
+@pytest.mark.parametrize("shift", range(3))
+def test_ten_toxic_documents_are_enough(spark, corpus, shift):
+    docs, labels = corpus
+    few = labels.where("toxic = 0").unionByName(labels.where("toxic = 1").orderBy(F.hash("doc_id", F.lit(shift))).limit(10))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, few, F.lit(True)))
+    assert _accuracy(scored, labels, "toxic", F.lit(True)) > 0.9
+
+
+def test_equally_near_vectors_are_ranked_by_id(spark):
+    """The query at the origin's side has 200 neighbours at one distance."""
+    rows = [(0, [1.0] + [0.0] * 200)] + [(i, [1.0] + [float(i == j) for j in range(1, 201)]) for i in range(1, 201)]
+    found = nearest_vectors.nearest(spark.createDataFrame(rows[::-1], "id long, vector array<double>"), F.col("id") == 0)
+    assert [(r["rank"], r.vec_id) for r in found.orderBy("rank").collect()] == [(i, i) for i in range(1, 11)]
+
+
 def test_disguised_insults_are_counted():
     features = toxicity.text_features("You id1ot, i d i o t and m.o.r.o.n!", toxicity.Stems({}, np.zeros((toxicity.FOLDS, 2))))
     named = dict(zip(toxicity.FEATURES, features))
