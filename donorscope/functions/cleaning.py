@@ -10,8 +10,10 @@ MONEY = T.DecimalType(18, 2)
 
 # A plain signed decimal number such as 250, -40, 87.13 or .5.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Characters dropped from money text before it is read: letters, parentheses, white space.
-MONEY_NOISE = r"[\p{L}()\s]"
+# The same, with an exponent where there is one.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters dropped from money text before it is read: letters, parentheses, white space of any kind.
+MONEY_NOISE = r"(?U)[\p{L}()\s]"
 
 # Record types, compared stripped and lower-cased, that mark a religious institution.
 CHURCH_LABELS = ("church", "temple", "religious institution")
@@ -49,17 +51,19 @@ def is_church(record_type: Column) -> Column:
     return F.coalesce(F.lower(strip_text(record_type)).isin(*CHURCH_LABELS), F.lit(False))
 
 
+def decimal_number(text: Column) -> Column:
+    """Text as a double if it is a decimal number, else null. A cast alone would also read ``100d`` or ``0x7E0p0``."""
+    return F.when(F.trim(text).rlike(DECIMAL_NUMBER), F.trim(text).try_cast("double"))
+
+
 def whole_year(text: Column) -> Column:
-    """Year text read as a number and truncated toward zero; null unless finite."""
-    value = F.trim(text).try_cast("double")
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value.try_cast("int"))
+    """Year text read as a number and truncated toward zero; null unless that is a whole number of 32 bits."""
+    return decimal_number(text).try_cast("int")
 
 
 def is_closed(probability: Column) -> Column:
     """A gift is closed when its probability is the text '100%' or a number equal to 100."""
-    number = F.trim(probability).try_cast("double")
-    return F.coalesce((probability == CLOSED_PROBABILITY) | (number == 100), F.lit(False))
+    return F.coalesce((probability == CLOSED_PROBABILITY) | (decimal_number(probability) == 100), F.lit(False))
 
 
 def activity_category(activity: Column) -> Column:

@@ -22,19 +22,19 @@ def test_church_flag_matches_whole_stripped_label(spark):
 
 
 def test_first_gift_year_truncates_and_rejects_unreadable(spark):
-    values = ["2019", "2019.7", "unknown", "NaN", "", None, "2016.0", " 2020 ", "Infinity"]
-    assert _values(spark, values, whole_year) == [2019, 2019, None, None, None, None, 2016, 2020, None]
+    values = ["2019", "2019.7", "unknown", "NaN", "", None, "2016.0", " 2020 ", "Infinity", "2016d", "2016F", "0x7E0p0", "2.016e3", "1e300"]
+    assert _values(spark, values, whole_year) == [2019, 2019, None, None, None, None, 2016, 2020, None, None, None, None, 2016, None]
 
 
 def test_amount_text_parsing(spark):
-    values = ["Currency(11, 12)", "-5.5", "(50)", "$5", "1,234.56", None, " 250 ", "87.13", "Currency(76, 2)", "0"]
-    expected = ["11.12", "-5.50", "50.00", None, None, None, "250.00", "87.13", "76.20", "0.00"]
+    values = ["Currency(11, 12)", "-5.5", "(50)", "$5", "1,234.56", None, " 250 ", "87.13", "Currency(76, 2)", "0", "1\u00a0250", "\u20037\u2028"]
+    expected = ["11.12", "-5.50", "50.00", None, None, None, "250.00", "87.13", "76.20", "0.00", "1250.00", "7.00"]
     assert _values(spark, values, parse_amount) == [None if e is None else Decimal(e) for e in expected]
 
 
 def test_closed_probability(spark):
-    values = ["100%", "100", "100.0", "50%", "0%", None, "10%"]
-    assert _values(spark, values, is_closed) == [True, True, True, False, False, False, False]
+    values = ["100%", "100", "100.0", "50%", "0%", None, "10%", "100d", "100f", "0x64p0", "1e2"]
+    assert _values(spark, values, is_closed) == [True, True, True, False, False, False, False, False, False, False, True]
 
 
 def test_activity_category_is_exact(spark):
