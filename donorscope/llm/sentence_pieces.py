@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding by a parallel scan over text chunks.
+"""SentencePiece encoding and decoding by a scan over text chunks.
 
 For a BPE vocabulary every valid cut between two neighbouring pieces has weight 0 and every other
 one minus infinity, so the best path through a text is the one path of finite weight. A piece
@@ -26,7 +26,7 @@ from donorscope.llm.transducer import Transducer
 
 SPACE = "▁"
 CHUNK_CHARS = 1 << 16
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
 class Transfer(NamedTuple):

@@ -24,12 +24,14 @@ class Transducer:
         self.rank = rank
         self.symbols = {i: tuple(p) for p, i in pieces.items()}
         self.root: dict = {}
+        self.nodes = {id(self.root): self.root}
         for piece, i in pieces.items():
             node = self.root
             for symbol in piece:
                 node = node.setdefault(symbol, {})
+                self.nodes[id(node)] = node
             node[None] = i
-        self.fits: dict[tuple[int | None, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.reset()
 
     def reset(self) -> None:
@@ -41,11 +43,11 @@ class Transducer:
         self.start = self._state([(self.root, None, 0)])
 
     def _state(self, growing: list) -> dict:
-        """The state with these growing pieces; its key is packed, as there are many states."""
+        """The state with these growing pieces, which it holds packed, as there are many states."""
         key = array("q", [x for n, b, c in growing for x in (id(n), -1 if b is None else b, c)]).tobytes()
         state = self.states.get(key)
         if state is None:
-            state = self.states[key] = {None: growing}
+            state = self.states[key] = {None: key}
         return state
 
     def merged(self, symbols: Iterable[str]) -> list[tuple]:
@@ -61,18 +63,21 @@ class Transducer:
 
     def _fit(self, left: int | None, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding."""
-        known = self.fits.get((left, right))
+        both = (-1 if left is None else left) << 32 | right  # one number takes less memory than a pair
+        known = self.fits.get(both)
         if known is None:
             pair = [self.symbols[i] for i in (left, right) if i is not None]
-            known = self.fits[left, right] = self.merged(s for p in pair for s in p) == pair
+            known = self.fits[both] = self.merged(s for p in pair for s in p) == pair
         return known
 
     def step(self, state: dict, symbol: str) -> tuple[dict, int, int]:
         """(next state, piece that now ends the encoding, change of the token count)."""
         grown, last, gain = [], None, 0
-        for node, before, count in state[None]:
-            if (node := node.get(symbol)) is None:
+        packed = iter(array("q", state[None]))
+        for place, before, count in zip(packed, packed, packed):
+            if (node := self.nodes[place].get(symbol)) is None:
                 continue
+            before = None if before < 0 else before
             grown.append((node, before, count))
             if last is None and None in node and self._fit(before, node[None]):
                 last, gain = node[None], count + 1
