@@ -16,15 +16,19 @@ Nothing stays cached between calls, so each call reads the extracts as they are.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorscope.functions.cleaning import parse_amount
 from donorscope.operators.topn import distinct_labels
 from donorscope.plans import audit as AU
+from donorscope.plans import campaign_reach as CR
 from donorscope.plans import campaigns as C
 from donorscope.plans import churches as CH
 from donorscope.plans import gift_versions as GV
+from donorscope.plans import giving_history as GH
 from donorscope.plans import outreach as O
 from donorscope.plans import personas as P
 from donorscope.plans import reports as R
@@ -599,3 +603,40 @@ def outreach_mailing_list(spark, data_dir):
     path = scratch_path(spark, "mailing_lists")
     addresses.write.partitionBy("persona").parquet(path)
     return spark.read.schema(addresses.schema).parquet(path).select(*addresses.columns)
+
+
+# ---- giving over time and campaigns' reach ---------------------------------------
+
+def _gifts_to_date(t: Tables) -> DataFrame:
+    """Current closed gifts of known accounts up to the end of the as-of year."""
+    return O.current_closed_gifts(t.opportunity).where(F.col("account_id").isNotNull() & (F.year("close_date") <= AS_OF_YEAR))
+
+
+def giving_known_at(spark, data_dir):
+    """Closed giving per month end as a report drawn then showed it, and as later changes left it."""
+    return GH.giving_known_at(_t(spark, data_dir).opportunity)
+
+
+def donor_survival_by_persona(spark, data_dir):
+    """Share of each persona's donors that had not given again after so many days."""
+    t = _t(spark, data_dir)
+    return GH.survival_by_persona(_gifts_to_date(t), _persona(t).donors, dt.date(AS_OF_YEAR, 12, 31))
+
+
+def opener_overlap(spark, data_dir):
+    """Distinct people that opened each month's campaigns and those of twelve months, from one stored summary per campaign."""
+    t = _t(spark, data_dir)
+    path = scratch_path(spark, "opener_summaries")
+    CR.opener_summaries(t.tracking).write.parquet(path)
+    return CR.openers_by_month(spark.read.parquet(path), t.campaign)
+
+
+def matched_campaign_lift(spark, data_dir):
+    """Giving after each campaign by the donors it reached, against similar donors it did not reach."""
+    t = _t(spark, data_dir)
+    return CR.matched_lift(_gifts_to_date(t), t.campaign, t.tracking, t.contact)
+
+
+def giving_change_points(spark, data_dir):
+    """Runs of years in which each donor gave at one level."""
+    return GH.giving_levels(_gifts_to_date(_t(spark, data_dir)), AS_OF_YEAR)

@@ -7,7 +7,7 @@ and uses DuckDB's own exact quantiles and ranks.
 
 # Money text read as decimal(18,2): letters, parentheses and white space removed,
 # comma as decimal point, null unless a plain signed number remains.
-MONEY_TEXT = r"replace(regexp_replace({col}, '[\pL()\s\pZ\x{B}\x{85}]', '', 'g'), ',', '.')"
+MONEY_TEXT = r"replace(regexp_replace({col}, '[\pL()\s\pZ\x{{B}}\x{{85}}]', '', 'g'), ',', '.')"
 PARSED_AMOUNT = (
     "CASE WHEN regexp_full_match(" + MONEY_TEXT + r", '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') "
     "THEN TRY_CAST(" + MONEY_TEXT + " AS DECIMAL(18,2)) END"

@@ -7,6 +7,7 @@ import pytest
 from donorscope import jobs
 from donorscope.plans import campaigns_sql as CS
 from donorscope.plans import churches_sql as HS
+from donorscope.plans import giving_history_sql as GS
 from donorscope.plans import personas_sql as PS
 from tests.conftest import compare_with_sql
 
@@ -82,6 +83,9 @@ CASES = {
     "campaign_engagement_rates": CS.CAMPAIGN_ENGAGEMENT_RATES,
     "persona_transitions": PS.PERSONA_TRANSITIONS,
     "lapsed_value_donors": PS.LAPSED_VALUE_DONORS,
+    "giving_known_at": GS.GIVING_KNOWN_AT,
+    "donor_survival_by_persona": GS.DONOR_SURVIVAL_BY_PERSONA,
+    "matched_campaign_lift": GS.MATCHED_CAMPAIGN_LIFT,
 }
 
 
