@@ -26,7 +26,7 @@ from donorscope.llm.transducer import Transducer
 
 SPACE = "▁"
 CHUNK_CHARS = 1 << 16
-CACHED_WORDS = 200_000
+CACHED_WORDS = 50_000
 
 
 class Transfer(NamedTuple):
@@ -136,8 +136,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
         model = f.read()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pieces(model)
         for doc_ids, texts in column_values(batches, "doc_id", "text"):
+            vocabulary = pieces(model)
             parts = [np.frombuffer(vocabulary.encode(t or ""), np.int32) for t in texts]
             same = [vocabulary.decode(p.tolist()) == (t or "") for p, t in zip(parts, texts)]
             sizes = np.array([len(p) for p in parts])

@@ -44,13 +44,16 @@ _used: set[tuple] = set()
 def kept_between_tasks(build: Callable) -> Callable:
     """Keep what ``build`` returns for the next tasks of a Python worker, until one does without it.
 
-    Word tables and compiled vocabularies take some hundred MB, and a worker serves one operator after another.
+    Word tables and compiled vocabularies take some hundred MB, and a worker serves one operator after another. A new
+    one also replaces what the task has not used, so ask for it once the task reads its first rows.
     """
     @wraps(build)
     def kept(*args):
         key = (build, *args)
         _used.add(key)
         if key not in _kept:
+            for other in _kept.keys() - _used:
+                del _kept[other]
             _kept[key] = build(*args)
         return _kept[key]
     return kept
