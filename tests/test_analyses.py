@@ -135,3 +135,10 @@ def test_leaderboard_repeats_campaigns(spark):
     high = [r.campaign_id for r in sorted(board, key=lambda r: r.position) if r.side == "highest"]
     low = [r.campaign_id for r in sorted(board, key=lambda r: r.position) if r.side == "lowest"]
     assert high == ["b", "a", "c"] and low == ["b", "a", "c"]
+
+
+def test_every_persona_has_its_group_and_place(spark):
+    donors = spark.createDataFrame([(p,) for p in ("Beth", "Gary", "Laura", "Peter", "Ryan", "Yara")], "persona string")
+    profiles = P.persona_profiles(donors).orderBy("display_order").collect()
+    assert [(r.persona, r.group, r.display_order) for r in profiles] == [
+        ("Gary", "Gold", 1), ("Ryan", "Green", 2), ("Yara", "Light Blue", 3), ("Laura", "Purple", 4), ("Peter", "Dark Blue", 5), ("Beth", "Red", 6)]
