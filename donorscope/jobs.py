@@ -17,6 +17,7 @@ Nothing stays cached between calls, so each call reads the extracts as they are.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,14 @@ from pyspark.sql import functions as F
 from donorscope.functions.cleaning import parse_amount
 from donorscope.operators.topn import distinct_labels
 from donorscope.plans import audit as AU
+from donorscope.plans import campaign_paths as CP
 from donorscope.plans import campaign_reach as CR
 from donorscope.plans import campaigns as C
 from donorscope.plans import churches as CH
 from donorscope.plans import gift_versions as GV
 from donorscope.plans import giving_history as GH
+from donorscope.plans import handover as H
+from donorscope.plans import lifetime_value as LV
 from donorscope.plans import outreach as O
 from donorscope.plans import personas as P
 from donorscope.plans import reports as R
@@ -640,3 +644,42 @@ def matched_campaign_lift(spark, data_dir):
 def giving_change_points(spark, data_dir):
     """Runs of years in which each donor gave at one level."""
     return GH.giving_levels(_gifts_to_date(_t(spark, data_dir)), AS_OF_YEAR)
+
+
+def campaign_affinity(spark, data_dir):
+    """For each campaign, the five others that engaged most nearly the same households."""
+    t = _t(spark, data_dir)
+    return CP.campaign_affinity(t.tracking, t.contact)
+
+
+def campaign_path_credit(spark, data_dir):
+    """Credit for gifts shared among all campaigns that households opened or clicked on the way."""
+    t = _t(spark, data_dir)
+    return CP.path_credit(O.current_closed_gifts(t.opportunity), t.tracking, t.contact)
+
+
+def donor_lifetime_value(spark, data_dir):
+    """How often and how much each donor is expected to give in the five years after the as-of year."""
+    return LV.lifetime_value(_gifts_to_date(_t(spark, data_dir)), dt.date(AS_OF_YEAR, 12, 31))
+
+
+# ---- handing over ----------------------------------------------------------------
+
+def persona_writeback(spark, data_dir):
+    """Accounts whose persona or total giving changed between the runs of the last two month starts."""
+    t = _t(spark, data_dir)
+    previous = None
+    for start in (dt.date(AS_OF_YEAR, 12, 1), dt.date(AS_OF_YEAR + 1, 1, 1)):
+        saved = t.opportunity.where(F.col("last_modified") < F.lit(start))
+        folder = scratch_path(spark, "persona_writeback")
+        changes = H.write_back(P.PersonaAnalysis(saved, AS_OF_YEAR, AS_OF_YEAR).donors, t.account, folder, previous)
+        previous = folder
+    return changes
+
+
+def shareable_extracts(spark, data_dir):
+    """Copies of the six extracts without personal data, under a secret of their own; returns what their ids match."""
+    t = _t(spark, data_dir)
+    folder = scratch_path(spark, "shareable_extracts")
+    H.write_shareable(t, folder, secrets.token_bytes(32))
+    return H.id_figures(_t(spark, folder), t)
