@@ -5,7 +5,8 @@ one minus infinity, so the best path through a text is the one path of finite we
 never continues past the end of a word into the next word's space mark; there the path's state is
 the same whatever came before. A chunk's transfer from its left to its right boundary is thus held
 by three parts: text up to the first such place, the piece ids between, and text from the last
-such place on. Transfers combine associatively; each chunk's path is traced back on its own.
+such place on. Long documents are cut into chunk rows, whose transfers are built in separate tasks
+and joined in order; only the words across boundaries are left to encode then.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from hashlib import sha256
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from donorscope.llm.tables import column_values, kept_between_tasks, table
 from donorscope.llm.transducer import Transducer
@@ -27,6 +29,7 @@ from donorscope.llm.transducer import Transducer
 SPACE = "▁"
 CHUNK_CHARS = 1 << 16
 CACHED_WORDS = 200_000
+ENCODED = "doc_id long, ids array<int>, n_tokens long, round_trip boolean"
 
 
 class Transfer(NamedTuple):
@@ -48,8 +51,8 @@ class Pieces(dict):
         size = range(lib.get_piece_size())
         plain = [i for i in size if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i) or lib.is_unused(i))]
         self.bytes = {int(lib.id_to_piece(i)[3:-1], 16): i for i in size if lib.is_byte(i)}
-        self.text = {i: lib.id_to_piece(i).replace(SPACE, " ").encode() for i in plain}
-        self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
+        text = {i: lib.id_to_piece(i).replace(SPACE, " ").encode() for i in plain} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.text = pa.array([text.get(i, b"") for i in size], pa.binary())
         ranks = {tuple(lib.id_to_piece(i)): -lib.get_score(i) for i in plain}
         self.transducer = Transducer({tuple(lib.id_to_piece(i)): i for i in plain}, lambda a, b: ranks.get(a + b))
 
@@ -91,33 +94,26 @@ class Pieces(dict):
         last = len(chunk[:last + 1].rstrip(SPACE)) if last >= first else first
         return Transfer(chunk[:first], self.words(chunk[first:last]) if last > first else b"", chunk[last:])
 
-    def combine(self, a: Transfer, b: Transfer) -> Transfer:
-        """The transfer of two neighbouring chunks; associative."""
-        if a.ids is None or b.ids is None:
-            joined = self.transfer((a.tail if a.ids is not None else a.head) + b.head)
-            if a.ids is None and b.ids is None:
-                return joined
-            if joined.ids is None:
-                return Transfer(a.head, a.ids, joined.head) if a.ids is not None else Transfer(joined.head, b.ids, b.tail)
-            if a.ids is not None:
-                return Transfer(a.head, a.ids + self.words(joined.head) + joined.ids, joined.tail)
-            return Transfer(joined.head, joined.ids + self.words(joined.tail) + b.ids, b.tail)
-        return Transfer(a.head, a.ids + self.words(a.tail + b.head) + b.ids, b.tail)
-
-    def encode(self, text: str, chunk_chars: int = CHUNK_CHARS) -> bytes:
+    def joined(self, transfers: Iterable[Transfer]) -> bytes:
+        """Ids of the text whose chunks' transfers are given in order."""
+        ids, open_words = [], []
+        for head, inner, tail in transfers:
+            open_words.append(head)
+            if inner is not None:
+                ids += [self.words("".join(open_words)), inner]
+                open_words = [tail]
+        return b"".join([*ids, self.words("".join(open_words))])
+
+    def encode(self, text: str) -> bytes:
         """Ids of a whole text as 32-bit integers, as the library gives them."""
-        if not text:
-            return b""
-        text = SPACE + text.replace(" ", SPACE)
-        if len(text) <= chunk_chars:
-            return self.words(text)
-        chunks = (self.transfer(text[i:i + chunk_chars]) for i in range(0, len(text), chunk_chars))
-        whole = reduce(self.combine, chunks)
-        return self.words(whole.head) + ((whole.ids or b"") + (self.words(whole.tail) if whole.tail else b""))
-
-    def decode(self, ids: Iterable[int]) -> str:
+        return self.words(SPACE + text.replace(" ", SPACE)) if text else b""
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space mark that encoding puts in front."""
-        return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+        if not len(ids):
+            return ""
+        # The looked-up pieces lie one after another in memory.
+        return str(self.text.take(pa.array(ids)).buffers()[2], "utf-8", "replace").removeprefix(" ")
 
 
 @kept_between_tasks
@@ -126,11 +122,20 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+def _encoded(doc_ids: list, parts: list[bytes], is_same: Iterable[bool]) -> pa.RecordBatch:
+    sizes = np.array([len(p) // 4 for p in parts])
+    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    ids = pa.array(np.frombuffer(b"".join(parts), np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.ListArray.from_arrays(offsets, ids), pa.array(sizes), pa.array(is_same)],
+                                      names=["doc_id", "ids", "n_tokens", "round_trip"])
+
+
+def encode_documents(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, ids, n_tokens, and whether decoding gives the text back.
 
     A null or empty text has no ids. Decoding differs only for texts that hold the space mark itself.
-    Rows that share an id stay separate; other columns are ignored.
+    Rows that share an id stay separate; other columns are ignored. Texts over ``chunk_chars`` characters are
+    encoded chunk by chunk, in as many tasks as they need.
     """
     with open(model_path, "rb") as f:
         model = f.read()
@@ -138,16 +143,39 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in column_values(batches, "doc_id", "text"):
             vocabulary = pieces(model)
-            parts = [np.frombuffer(vocabulary.encode(t or ""), np.int32) for t in texts]
-            same = [vocabulary.decode(p.tolist()) == (t or "") for p, t in zip(parts, texts)]
-            sizes = np.array([len(p) for p in parts])
-            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts))),
-                 pa.array(sizes), pa.array(same)], names=["doc_id", "ids", "n_tokens", "round_trip"])
+            parts = [vocabulary.encode(t) for t in texts]
+            yield _encoded(doc_ids, parts, [vocabulary.decode(np.frombuffer(p, np.int32)) == t for p, t in zip(parts, texts)])
 
-    return (docs.selectExpr("cast(doc_id AS long) AS doc_id", "text")
-            .mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, round_trip boolean"))
+    def transfers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, doc_ids, checks, places, chunks in column_values(batches, "row", "doc_id", "check", "place", "chunk"):
+            heads, inner, tails = zip(*map(pieces(model).transfer, chunks))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows, pa.int64()), pa.array(doc_ids, pa.int64()), pa.array(checks, pa.string()), pa.array(places, pa.int32()),
+                 pa.array(heads, pa.string()), pa.array(inner, pa.binary()), pa.array(tails, pa.string())],
+                names=["row", "doc_id", "check", "place", "head", "ids", "tail"])
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):  # long texts, so one at a time
+                [doc_id], [check], [parts] = (batch.column(c).slice(row, 1).to_pylist() for c in ("doc_id", "check", "transfers"))
+                vocabulary = pieces(model)
+                ids = vocabulary.joined((t["head"], t["ids"], t["tail"]) for t in parts)
+                text = vocabulary.decode(np.frombuffer(ids, np.int32))
+                yield _encoded([doc_id], [ids], [sha256(text.encode()).hexdigest() == check])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    is_long = F.length("text") > chunk_chars
+    places = F.sequence(F.lit(0), F.floor(F.length("marked") / chunk_chars).cast("int"))
+    chunks = (rows.where(is_long)
+              .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.sha2("text", 256).alias("check"),
+                      F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)).alias("marked"))
+              .select("*", F.explode(places).alias("place"))
+              .select("row", "doc_id", "check", "place", F.substring("marked", F.col("place") * chunk_chars + 1, F.lit(chunk_chars)).alias("chunk"))
+              .repartition("row", "place"))
+    long = (chunks.mapInArrow(transfers, "row long, doc_id long, check string, place int, head string, ids binary, tail string")
+            .groupBy("row", "doc_id", "check").agg(F.sort_array(F.collect_list(F.struct("place", "head", "ids", "tail"))).alias("transfers"))
+            .mapInArrow(join, ENCODED))
+    return rows.where(~is_long).mapInArrow(encode, ENCODED).unionByName(long)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,23 +64,17 @@ def test_counts_equal_the_librarys(docs, chunk):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
 
 
-def test_pieces_equal_the_librarys(docs):
+@pytest.mark.parametrize("chunk", [1, 2, 5, 40, 1 << 16])
+def test_pieces_equal_the_librarys(docs, chunk):
     from sentencepiece import SentencePieceProcessor
 
     lib = SentencePieceProcessor(model_file=_folder("piece_bpe_32k.model"))
-    got = sentence_pieces.encode_documents(docs, _folder("piece_bpe_32k.model")).collect()
-    assert len(got) == docs.count()
-    for row, source in zip(got, docs.collect()):
-        assert (row.doc_id, row.ids) == (source.doc_id, lib.encode(source.text or ""))
-        assert row.round_trip == ("▁" not in (source.text or ""))
-
-
-@pytest.mark.parametrize("chunk", [1, 2, 5, 40])
-def test_pieces_do_not_depend_on_chunks(chunk):
-    with open(_folder("piece_bpe_32k.model"), "rb") as f:
-        vocabulary = sentence_pieces.pieces(f.read())
-    for text in TEXTS[1:]:
-        assert vocabulary.encode(text, chunk) == vocabulary.encode(text)
+    got = sentence_pieces.encode_documents(docs, _folder("piece_bpe_32k.model"), chunk).collect()
+    expected = []
+    for row in docs.collect():
+        ids = lib.encode(row.text or "")
+        expected.append((row.doc_id, ids, len(ids), "▁" not in (row.text or "")))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
 
 
 def test_empty_tables(spark, docs):
