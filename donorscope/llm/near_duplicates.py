@@ -86,7 +86,7 @@ def minwise(values: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, texts in column_values(batches, "doc_id", "text"):
+    for ids, texts in column_values(batches, "doc_id", "text", keep=True):
         sets = [shingles(t) for t in texts]
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()),

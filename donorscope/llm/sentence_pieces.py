@@ -141,13 +141,13 @@ def encode_documents(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_
         model = f.read()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in column_values(batches, "doc_id", "text"):
+        for doc_ids, texts in column_values(batches, "doc_id", "text", keep=True):
             vocabulary = pieces(model)
             parts = [vocabulary.encode(t) for t in texts]
             yield _encoded(doc_ids, parts, [vocabulary.decode(np.frombuffer(p, np.int32)) == t for p, t in zip(parts, texts)])
 
     def transfers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, doc_ids, checks, places, chunks in column_values(batches, "row", "doc_id", "check", "place", "chunk"):
+        for rows, doc_ids, checks, places, chunks in column_values(batches, "row", "doc_id", "check", "place", "chunk", keep=True):
             heads, inner, tails = zip(*map(pieces(model).transfer, chunks))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.int64()), pa.array(doc_ids, pa.int64()), pa.array(checks, pa.string()), pa.array(places, pa.int32()),

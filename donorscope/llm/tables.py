@@ -38,42 +38,37 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 _kept: dict[tuple, object] = {}
-_used: set[tuple] = set()
 
 
 def kept_between_tasks(build: Callable) -> Callable:
-    """Keep what ``build`` returns for the next tasks of a Python worker, until one does without it.
+    """Keep what ``build`` returns for the next tasks of a Python worker that read their rows with ``keep``.
 
-    Word tables and compiled vocabularies take some hundred MB, and a worker serves one operator after another. A new
-    one also replaces what the task has not used, so ask for it once the task reads its first rows.
+    Word tables and compiled vocabularies take some hundred MB, and a worker serves one operator after another, so it
+    keeps only one: others are freed before a new one is built.
     """
     @wraps(build)
     def kept(*args):
         key = (build, *args)
-        _used.add(key)
         if key not in _kept:
-            for other in _kept.keys() - _used:
-                del _kept[other]
+            _kept.clear()
             _kept[key] = build(*args)
         return _kept[key]
     return kept
 
 
-def _free_unused() -> None:
-    for key in _kept.keys() - _used:
-        del _kept[key]
-    _used.clear()
+def pieces(batches: Iterable[pa.RecordBatch], keep: bool = False) -> Iterator[pa.RecordBatch]:
+    """A task's batches in pieces of at most 1,024 rows, so that long texts are never all held as Python objects at once.
 
-
-def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's batches in pieces of at most 1,024 rows, so that long texts are never all held as Python objects at once."""
-    _free_unused()
+    Unless told to ``keep`` it, the task first frees what an earlier operator kept in its worker.
+    """
+    if not keep:
+        _kept.clear()
     for batch in batches:
         for start in range(0, batch.num_rows, 1024):
             yield batch.slice(start, 1024)
 
 
-def column_values(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[list, ...]]:
+def column_values(batches: Iterable[pa.RecordBatch], *names: str, keep: bool = False) -> Iterator[tuple[list, ...]]:
     """Python lists of the named columns, piece by piece."""
-    for piece in pieces(batches):
+    for piece in pieces(batches, keep):
         yield tuple(piece.column(name).to_pylist() for name in names)

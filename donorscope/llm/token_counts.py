@@ -119,7 +119,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048,
 
     def maps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = word_counts(tokenizer_json)
-        for rows, ids, places, texts in column_values(batches, "row", "doc_id", "place", "chunk"):
+        for rows, ids, places, texts in column_values(batches, "row", "doc_id", "place", "chunk", keep=True):
             heads, tokens, tails = zip(*(chunk_map(t, counts) for t in texts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.int64()), pa.array(ids, pa.int64()), pa.array(places, pa.int32()),
@@ -129,7 +129,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048,
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = word_counts(tokenizer_json)
-        for ids, sizes, parts in column_values(batches, "doc_id", "n_bytes", "maps"):
+        for ids, sizes, parts in column_values(batches, "doc_id", "n_bytes", "maps", keep=True):
             totals = [folded(((m["head"], m["tokens"], m["tail"]) for m in row), counts) for row in parts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(totals, pa.int64()),

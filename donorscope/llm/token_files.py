@@ -172,7 +172,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], list
         values = (shard, block, first, offsets[-1], bits, ids, offsets, packed)
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
-    for piece in pieces(batches):
+    for piece in pieces(batches, keep=True):
         for doc_id, encoded in zip(piece.column("doc_id").to_pylist(), encode(piece.column("text"))):
             part = encoded + end
             ids.append(doc_id)

@@ -27,6 +27,7 @@ from donorscope.llm.tables import column_values, table, written
 
 MAX_CLASS_DOCS = 8_000  # training documents of each class
 MIN_CLASS_DOCS = 10
+HELD_STEMS = 200_000  # that a task counts at once
 MAX_STEMS = 20_000
 STEM_LENGTHS = range(3, 9)
 FOLDS = 4
@@ -82,16 +83,24 @@ class Stems:
         return found
 
 
+def _stem_rows(counts: Counter) -> pa.RecordBatch:
+    stems, folds, labels = zip(*counts) if counts else ((), (), ())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(stems, pa.string()), pa.array(folds, pa.int32()), pa.array(labels, pa.int32()),
+         pa.array(counts.values(), pa.int64())], names=["stem", "fold", "label", "docs"])
+
+
 def _count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the stems met so far, handed on whenever ``HELD_STEMS`` are reached."""
     counts: Counter = Counter()
     for texts, labels, folds in column_values(batches, "text", "label", "fold"):
         for text, label, part in zip(texts, labels, folds):
             words = set(WORD.findall((text or "").lower()))
             counts.update((stem, part, label) for stem in {"", *(w[:n] for w in words for n in STEM_LENGTHS)})
-    stems, folds, labels = zip(*counts) if counts else ((), (), ())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(stems, pa.string()), pa.array(folds, pa.int32()), pa.array(labels, pa.int32()),
-         pa.array(counts.values(), pa.int64())], names=["stem", "fold", "label", "docs"])
+            if len(counts) > HELD_STEMS:
+                yield _stem_rows(counts)
+                counts.clear()
+    yield _stem_rows(counts)
 
 
 def learn_stems(sample: DataFrame) -> list[Stems]:

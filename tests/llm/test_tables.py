@@ -7,7 +7,7 @@ import pyarrow as pa
 from donorscope.llm.tables import column_values, kept_between_tasks
 
 
-def test_kept_objects_go_with_the_first_task_that_does_without_them():
+def test_workers_keep_one_object_until_a_task_does_without_it():
     built = []
 
     @kept_between_tasks
@@ -15,12 +15,14 @@ def test_kept_objects_go_with_the_first_task_that_does_without_them():
         built.append(name)
         return [name]
 
-    def task(uses: bool) -> None:
-        if uses:
-            model("a")
-        list(column_values([pa.record_batch({"x": [1]})], "x"))
+    def task(name: str | None) -> None:
+        for _ in column_values([pa.record_batch({"x": [1]})], "x", keep=name is not None):
+            if name:
+                assert model(name) == [name]
 
-    task(True), task(True)
+    task("a"), task("a")
     assert built == ["a"]
-    task(False), task(True)
+    task(None), task("a")
     assert built == ["a", "a"]
+    task("b"), task("a")
+    assert built == ["a", "a", "b", "a"]
