@@ -126,6 +126,10 @@ def kept_text(text: pd.Series, bitmap: pd.Series) -> pd.Series:
     return pd.Series([kept(t or "", b) for t, b in zip(text, bitmap)], dtype=object)
 
 
+# Otherwise a condition on the result would put every text together again, in a Python worker of its own.
+kept_text = kept_text.asNondeterministic()
+
+
 def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, keep_first: bool = False) -> DataFrame:
     """(doc, text_hash, keep, n_dropped) of the documents that lose lines. ``doc`` is the id, or the smallest
     long for a missing one; rows that share an id count as one document, and equal rows share a bitmap."""
@@ -135,8 +139,11 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN
 
 
 def with_kept_text(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as one column ``row``, with ``kept`` (the text without dropped lines) and ``n_dropped``."""
-    joined = _keyed(docs).join(keep_bitmaps(docs, **options), ["doc", "text_hash"], "left")
+    """``docs`` as one column ``row``, with ``kept`` (the text without dropped lines) and ``n_dropped``.
+
+    The bitmaps are written first, so that a task needs one Python worker at a time, not one to pack and one to cut.
+    """
+    joined = _keyed(docs).join(written(keep_bitmaps(docs, **options), "line-bitmaps"), ["doc", "text_hash"], "left")
     return joined.select("row", kept_text("text", "keep").alias("kept"),
                          F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"))
 

@@ -13,6 +13,7 @@ import pytest
 from donorscope.llm import decontamination, line_dedup, near_duplicates
 from donorscope.llm.components import connected_components
 from donorscope.llm.tables import ASCII_LOWER
+from tests.test_plans import plan_text
 
 SCHEMA = "doc_id long, text string, spans string, _kept string"
 
@@ -54,6 +55,11 @@ def test_repeated_lines_match_brute_force(docs, texts, min_docs):
     assert {tuple(r) for r in line_dedup.line_report(docs, min_docs=min_docs).collect()} == expected
 
 
+def test_a_task_cuts_texts_in_one_python_worker(docs):
+    kept = line_dedup.without_repeated_lines(docs, keep_first=True, drop_emptied=True)
+    assert plan_text(kept).count("ArrowEvalPython") == 1
+
+
 def test_first_occurrence_can_stay(docs):
     kept = line_dedup.without_repeated_lines(docs, keep_first=True)
     assert kept.columns == docs.columns and kept.count() == docs.count()
