@@ -142,9 +142,11 @@ def with_kept_text(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as one column ``row``, with ``kept`` (the text without dropped lines) and ``n_dropped``.
 
     The bitmaps are written first, so that a task needs one Python worker at a time, not one to pack and one to cut.
+    Texts are shuffled to their bitmaps as part of ``row`` only, not once more beside it.
     """
-    joined = _keyed(docs).join(written(keep_bitmaps(docs, **options), "line-bitmaps"), ["doc", "text_hash"], "left")
-    return joined.select("row", kept_text("text", "keep").alias("kept"),
+    bitmaps = written(keep_bitmaps(docs, **options), "line-bitmaps")
+    joined = _keyed(docs).drop("text").join(bitmaps, ["doc", "text_hash"], "left")
+    return joined.select("row", kept_text("row.text", "keep").alias("kept"),
                          F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"))
 
 

@@ -60,6 +60,11 @@ def test_a_task_cuts_texts_in_one_python_worker(docs):
     assert plan_text(kept).count("ArrowEvalPython") == 1
 
 
+def test_texts_reach_their_bitmaps_only_once(docs):
+    joined = re.findall(r"Project \[(.*) AS row#\d+(.*)\]", plan_text(line_dedup.with_kept_text(docs)))
+    assert [("text#" in row, re.findall(r", text#", beside)) for row, beside in joined] == [(True, [])]
+
+
 def test_first_occurrence_can_stay(docs):
     kept = line_dedup.without_repeated_lines(docs, keep_first=True)
     assert kept.columns == docs.columns and kept.count() == docs.count()
