@@ -3,7 +3,10 @@
 Hashes, not text, are shuffled: sorted by line, document and position over range partitions, so a
 line that fills a third of the corpus spreads over as many partitions as it needs. Each partition
 is read as a stream of runs of equal lines. Only the runs at its two edges can continue next door;
-their document counts are added up in a table of at most two rows per partition. The outcome is a
+their document counts are added up in a table of at most two rows per partition.
+
+Different lines that many documents share are mostly few: then every task gets the hashes of all of
+them and cuts its texts where they lie. Where they are too many for that, texts are shuffled to a
 compressed bitmap per document that tells which of its lines to keep.
 """
 
@@ -11,7 +14,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import compress
+from hashlib import blake2b
+from itertools import batched, compress
 
 import numpy as np
 import pandas as pd
@@ -20,14 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from donorscope.llm.tables import lower_ascii, table, written
+from donorscope.llm.tables import column_values, table, written
 
 MIN_DOCS = 10
 MIN_CHARS = 1
+HELD_LINES = 200_000  # repeated lines that a task can hold, in some 50 MB
 BLANKS = " \t\n\x0b\f\r"
 NO_ID = -(1 << 63)  # stands for a missing document id
 RUN_KEY = ("line", "check")
-COLUMNS = (*RUN_KEY, "doc", "text_hash", "place")
+PLACE = ("doc", "text_hash", "place")
+COLUMNS = (*RUN_KEY, *PLACE)
+HASH = np.dtype([("line", "<i8"), ("check", "<i4")])
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -36,12 +43,28 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
 
+def _line_keys(text: str, min_chars: int) -> Iterator[tuple[int, bytes]]:
+    """Place and hashed key (the line without outer blanks, A-Z in lower case) of lines whose key has ``min_chars`` characters."""
+    for place, line in enumerate(text.split("\n")):
+        key = line.strip(BLANKS)
+        if len(key) >= min_chars:
+            yield place, blake2b(key.encode().lower(), digest_size=HASH.itemsize).digest()
+
+
+def _hashed_lines(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    rows = ((key, doc, text_hash, place) for piece in column_values(batches, "doc", "text_hash", "text")
+            for doc, text_hash, text in zip(*piece) if text is not None for place, key in _line_keys(text, min_chars))
+    for part in batched(rows, 1 << 16):
+        keys, *places = zip(*part)
+        hashes = np.frombuffer(b"".join(keys), HASH)
+        columns = [np.ascontiguousarray(hashes[c]) for c in RUN_KEY] + [np.array(c) for c in places[:2]] + [np.array(places[2], np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=list(COLUMNS))
+
+
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row per line whose key (the line without outer blanks, A-Z in lower case) has ``min_chars`` characters."""
-    lines = _keyed(docs).select("doc", "text_hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    key = lower_ascii(F.btrim("line", F.lit(BLANKS)))
-    return lines.withColumn("key", key).where(F.length("key") >= min_chars).select(
-        F.xxhash64("key").alias("line"), F.hash("key").alias("check"), "doc", "text_hash", "place")
+    return _keyed(docs).select("doc", "text_hash", "text").mapInArrow(
+        lambda batches: _hashed_lines(batches, min_chars), "line long, check int, doc long, text_hash long, place int")
 
 
 def _runs(batches: Iterable[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
@@ -84,24 +107,38 @@ def _runs(batches: Iterable[pa.RecordBatch], min_docs: int) -> Iterator[pa.Recor
         yield rows(carried, last=True)[0]
 
 
-def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS,
-                   keep_first: bool = False) -> DataFrame:
-    """(doc, text_hash, place) of every line to drop: its key occurs in ``min_docs`` documents or more.
+def line_runs(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS) -> tuple[DataFrame, DataFrame]:
+    """Occurrences of lines whose key occurs in ``min_docs`` documents or more, with the runs at partitions' edges, and
+    which of the latter do: their key and ``first_place``.
 
-    With ``keep_first`` the occurrence in the smallest document id stays.
+    Hashes are written before they are put in order, as finding the ranges would otherwise read every text once more.
     """
-    ordered = line_hashes(docs, min_chars).repartitionByRange(*COLUMNS).sortWithinPartitions(*COLUMNS)
+    ordered = written(line_hashes(docs, min_chars), "line-hashes").repartitionByRange(*COLUMNS).sortWithinPartitions(*COLUMNS)
     found = written(ordered.mapInArrow(
         lambda batches: _runs(batches, min_docs),
         "line long, check int, doc long, text_hash long, place int, edge boolean, first boolean"), "line-runs")
-    place = F.struct("doc", "text_hash", "place")
     # At most two runs per partition are edges, so this table is as small as the number of partitions.
     edges = (found.where("edge").groupBy(*RUN_KEY)
-             .agg(F.count_distinct("doc").alias("docs"), F.min(place).alias("first_place")).where(F.col("docs") >= min_docs))
+             .agg(F.count_distinct("doc").alias("docs"), F.min(F.struct(*PLACE)).alias("first_place")).where(F.col("docs") >= min_docs))
+    return found, edges.drop("docs")
+
+
+def repeated_keys(found: DataFrame, edges: DataFrame) -> DataFrame:
+    """One row per repeated line: its hashed key and the place of its occurrence in the smallest document id."""
+    inner = found.where("first AND NOT edge").select(*RUN_KEY, F.struct(*PLACE).alias("first_place"))
+    return (inner.unionByName(edges).groupBy(*RUN_KEY).agg(F.min("first_place").alias("first_place"))
+            .select(*RUN_KEY, "first_place.*"))
+
+
+def repeated_lines(found: DataFrame, edges: DataFrame, keep_first: bool = False) -> DataFrame:
+    """(doc, text_hash, place) of every line to drop.
+
+    With ``keep_first`` the occurrence in the smallest document id stays.
+    """
     inner = found.where(~F.col("edge") & ~(F.col("first") & F.lit(keep_first)))
     outer = found.where("edge").join(F.broadcast(edges), [*RUN_KEY]).where(
-        (place != F.col("first_place")) | ~F.lit(keep_first))
-    return inner.select("doc", "text_hash", "place").unionByName(outer.select("doc", "text_hash", "place"))
+        (F.struct(*PLACE) != F.col("first_place")) | ~F.lit(keep_first))
+    return inner.select(*PLACE).unionByName(outer.select(*PLACE))
 
 
 @F.pandas_udf(T.BinaryType())
@@ -130,21 +167,54 @@ def kept_text(text: pd.Series, bitmap: pd.Series) -> pd.Series:
 kept_text = kept_text.asNondeterministic()
 
 
-def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, keep_first: bool = False) -> DataFrame:
-    """(doc, text_hash, keep, n_dropped) of the documents that lose lines. ``doc`` is the id, or the smallest
+def keep_bitmaps(lines: DataFrame) -> DataFrame:
+    """(doc, text_hash, keep, n_dropped) of the documents that lose ``lines``. ``doc`` is the id, or the smallest
     long for a missing one; rows that share an id count as one document, and equal rows share a bitmap."""
-    places = F.collect_set("place")
-    return (repeated_lines(docs, min_docs, min_chars, keep_first).groupBy("doc", "text_hash").agg(places.alias("places"))
+    return (lines.groupBy("doc", "text_hash").agg(F.collect_set("place").alias("places"))
             .select("doc", "text_hash", keep_bitmap("places").alias("keep"), F.size("places").cast("long").alias("n_dropped")))
 
 
-def with_kept_text(docs: DataFrame, **options) -> DataFrame:
+def _cut_in_place(docs: DataFrame, keys: pa.Table, min_chars: int, keep_first: bool) -> DataFrame:
+    """``with_kept_text`` by the hashed keys of all repeated lines, without a shuffle."""
+    held = docs.sparkSession.sparkContext.broadcast([keys.column(c).to_numpy() for c in COLUMNS])
+
+    @F.pandas_udf("kept string, n_dropped long")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        line, check, *places = held.value
+        hashes = np.empty(len(line), HASH)
+        hashes["line"], hashes["check"] = line, check
+        packed, size = hashes.tobytes(), HASH.itemsize
+        firsts = zip(*(c.tolist() for c in places)) if keep_first else [None] * len(line)
+        first_of = {packed[i * size:(i + 1) * size]: first for i, first in enumerate(firsts)}
+
+        def kept(text: str | None, doc: int, text_hash: int) -> tuple[str, int]:
+            dropped = {place for place, key in _line_keys(text, min_chars)
+                       if key in first_of and first_of[key] != (doc, text_hash, place)} if text is not None else ()
+            if not dropped:
+                return text or "", 0
+            return "\n".join(line for place, line in enumerate(text.split("\n")) if place not in dropped), len(dropped)
+
+        for columns in batches:
+            yield pd.DataFrame([kept(*row) for row in zip(*columns)], columns=["kept", "n_dropped"])
+
+    # Otherwise a condition on the result would cut every text again, in a Python worker of its own.
+    return (_keyed(docs).select("row", cut.asNondeterministic()("row.text", "doc", "text_hash").alias("cut"))
+            .select("row", "cut.kept", "cut.n_dropped"))
+
+
+def with_kept_text(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, keep_first: bool = False,
+                   held_lines: int = HELD_LINES) -> DataFrame:
     """``docs`` as one column ``row``, with ``kept`` (the text without dropped lines) and ``n_dropped``.
 
-    The bitmaps are written first, so that a task needs one Python worker at a time, not one to pack and one to cut.
-    Texts are shuffled to their bitmaps as part of ``row`` only, not once more beside it.
+    Texts are cut where they lie if at most ``held_lines`` different lines are repeated. Otherwise they are shuffled to
+    their bitmaps, as part of ``row`` only and not once more beside it. The bitmaps are written first, so that a task
+    needs one Python worker at a time, not one to pack and one to cut.
     """
-    bitmaps = written(keep_bitmaps(docs, **options), "line-bitmaps")
+    found, edges = line_runs(docs, min_docs, min_chars)
+    keys = repeated_keys(found, edges).limit(held_lines + 1).toArrow()
+    if keys.num_rows <= held_lines:
+        return _cut_in_place(docs, keys, min_chars, keep_first)
+    bitmaps = written(keep_bitmaps(repeated_lines(found, edges, keep_first)), "line-bitmaps")
     joined = _keyed(docs).drop("text").join(bitmaps, ["doc", "text_hash"], "left")
     return joined.select("row", kept_text("row.text", "keep").alias("kept"),
                          F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"))

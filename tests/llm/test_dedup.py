@@ -55,6 +55,22 @@ def test_repeated_lines_match_brute_force(docs, texts, min_docs):
     assert {tuple(r) for r in line_dedup.line_report(docs, min_docs=min_docs).collect()} == expected
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_texts_lose_the_same_lines_with_and_without_a_shuffle(docs, keep_first):
+    """Few repeated lines are held by every task; more than it can hold are looked up by shuffling the texts."""
+    in_place, shuffled = (line_dedup.with_kept_text(docs, keep_first=keep_first, held_lines=n) for n in (1, 0))
+    assert ["Join" in plan_text(df) for df in (in_place, shuffled)] == [False, True]
+    found = [{(r.row.doc_id, r.kept, r.n_dropped) for r in df.collect()} for df in (in_place, shuffled)]
+    assert found[0] == found[1] and sum(n for *_, n in found[0]) == 40 - keep_first
+
+
+def test_shuffled_texts_are_cut_in_one_python_worker_and_carried_once(docs):
+    shuffled = plan_text(line_dedup.with_kept_text(docs, held_lines=0))
+    joined = re.findall(r"Project \[(.*) AS row#\d+(.*)\]", shuffled)
+    assert [("text#" in row, re.findall(r", text#", beside)) for row, beside in joined] == [(True, [])]
+    assert shuffled.count("ArrowEvalPython") == 1
+
+
 def test_a_task_cuts_texts_in_one_python_worker(docs):
     kept = line_dedup.without_repeated_lines(docs, keep_first=True, drop_emptied=True)
     assert plan_text(kept).count("ArrowEvalPython") == 1
