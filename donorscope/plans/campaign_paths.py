@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from donorscope.plans.outreach import TOUCHES
+from donorscope.plans.path_returns import Steps, followed, mixing, spread_visits
 from donorscope.session import checkpoint_root
 
 CLOSEST = 5
 WORD_BITS = 64  # busy households counted at once
 BUSY_GROUPS = 256
+DIRECT = 4000  # campaigns whose paths are solved as one matrix, in about 0.5 GB
 
 
 def _household_touches(tracking: DataFrame, contact: DataFrame, *columns: str) -> DataFrame:
@@ -93,37 +95,53 @@ def path_steps(gifts: DataFrame, tracking: DataFrame, contact: DataFrame) -> Dat
     return within.unionByName(starts).unionByName(after).groupBy("source", "target", "gift").agg(F.count("*").alias("steps"))
 
 
-def removal_effects(steps: list[tuple[str | None, str | None, bool, int]]) -> dict[str, float]:
+def _numbered_steps(steps: DataFrame, campaigns: list[str], touches: np.ndarray) -> Steps:
+    """Steps between campaigns by their place in ``campaigns``."""
+    places = steps.sparkSession.createDataFrame(list(enumerate(campaigns)), "place int, campaign_id string")
+    found = (steps.join(places.select(F.col("place").alias("i"), F.col("campaign_id").alias("source")), "source")
+             .join(places.select(F.col("place").alias("j"), F.col("campaign_id").alias("target")), "target")
+             .select("i", "j", "steps").toArrow())
+    source, target, root = found["i"].to_numpy(), found["j"].to_numpy(), np.sqrt(touches)
+    return Steps(source, target, found["steps"].to_numpy() / (root[source] * root[target]), len(campaigns))
+
+
+def _removal_effects(spark: SparkSession, steps: Steps, starts: np.ndarray, gifts: np.ndarray, direct: int) -> np.ndarray:
     """Per campaign: the fraction of the chance to get from start to gift that is lost without it.
 
     What is lost are the ways through the campaign: the chance to reach it at all times the chance of a gift from there.
+    ``starts`` and ``gifts`` are, like the steps, over the root of each campaign's touches.
     """
-    names = sorted({source for source, *_ in steps if source is not None})
-    row = {name: i for i, name in enumerate([*names, None])}  # the last row is the start
-    onward, gift, leaving = np.zeros((len(row), len(names))), np.zeros(len(row)), np.zeros(len(row))
-    for source, target, in_gift, n in steps:
-        leaving[row[source]] += n
-        if target is not None:
-            onward[row[source], row[target]] += n
-        elif in_gift:
-            gift[row[source]] += n
-    if not gift.any():
-        return dict.fromkeys(names, 0.0)
-    onward /= leaving[:, None]
-    visits = np.linalg.inv(np.eye(len(names)) - onward[:-1])  # expected visits of each campaign from each campaign
-    to_gift = visits @ (gift / leaving)[:-1]
-    reached = onward[-1] @ visits / np.diag(visits)
-    return dict(zip(names, (reached * to_gift / (onward[-1] @ to_gift)).tolist()))
-
-
-def path_credit(gifts: DataFrame, tracking: DataFrame, contact: DataFrame) -> DataFrame:
+    if steps.size <= direct:
+        onward = np.zeros((steps.size, steps.size))
+        onward[steps.source, steps.target] = steps.weight
+        visits = np.linalg.inv(np.eye(steps.size) - onward)  # expected visits of each campaign from each campaign
+        reached, to_gift, again = starts @ visits, visits @ gifts, np.diag(visits)
+    else:
+        mixed = mixing(steps)
+        reached, to_gift = followed(steps.reversed(), mixed.reversed(), starts), followed(steps, mixed, gifts)
+        again = spread_visits(spark, steps, mixed)
+    return reached * to_gift / again / (starts @ to_gift)
+
+
+def path_credit(gifts: DataFrame, tracking: DataFrame, contact: DataFrame, direct: int = DIRECT) -> DataFrame:
     """Per touched campaign: removal_effect, and its credit for the paths that ended in a gift; credits add up to their number.
 
-    Paths are counted by Spark; only the counts between pairs of campaigns reach the driver, which solves one system
-    with a row per campaign (10,000 campaigns take about 3 GB).
+    Paths are counted by Spark. Up to ``direct`` campaigns are solved as one matrix; with more, the returns to each
+    campaign are found in many tasks, each of which gets the counts between pairs of campaigns that follow each other.
     """
-    steps = [tuple(r) for r in path_steps(gifts, tracking, contact).collect()]
-    effects = removal_effects(steps)
-    paths, total = sum(n for *_, in_gift, n in steps if in_gift), sum(effects.values())
-    rows = [(name, effect, paths * effect / total if total else 0.0) for name, effect in effects.items()]
-    return gifts.sparkSession.createDataFrame(rows, "campaign_id string, removal_effect double, credit double")
+    spark = gifts.sparkSession
+    checkpoint_root(spark)
+    steps = path_steps(gifts, tracking, contact).checkpoint()
+    left = F.col("source").isNotNull()
+    ends = (steps.groupBy(F.coalesce("source", "target").alias("campaign_id"))
+            .agg(*[F.sum(F.when(which, F.col("steps")).otherwise(0)).alias(name)
+                   for name, which in (("touches", left), ("starts", ~left), ("gifts", left & F.col("gift")))])
+            .orderBy(F.desc("touches"), "campaign_id").toArrow())
+    campaigns = ends["campaign_id"].to_pylist()
+    touches, starts, given = (ends[name].to_numpy() for name in ("touches", "starts", "gifts"))
+    effects = np.zeros(len(campaigns))
+    if given.any():
+        root = np.sqrt(touches)
+        effects = _removal_effects(spark, _numbered_steps(steps, campaigns, touches), starts / root, given / root, direct)
+    credit = effects * (given.sum() / effects.sum()) if given.any() else effects
+    return spark.createDataFrame(list(zip(campaigns, effects.tolist(), credit.tolist())), "campaign_id string, removal_effect double, credit double")

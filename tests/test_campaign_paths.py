@@ -79,3 +79,19 @@ def test_credit_equals_followed_paths(spark):
     without_gifts = campaign_paths.path_credit(given.where("false"), tracking, contact).collect()
     assert {(r.removal_effect, r.credit) for r in without_gifts} == {(0.0, 0.0)} and len(without_gifts) == 5
     assert campaign_paths.path_credit(given, tracking.where("false"), contact).collect() == []
+
+
+def test_credit_is_the_same_without_one_matrix(spark):
+    # Two groups of campaigns that share no household, one with many more steps, and paths that come back to a campaign.
+    rng, start = random.Random(7), dt.datetime(2024, 1, 1)
+    touches = [(f"A{a}", f"k{a % 2}-{min(rng.randrange(40), rng.randrange(40))}", "Opened", start + dt.timedelta(hours=rng.randrange(2000)))
+               for a in (rng.choice((rng.randrange(60), 2 * rng.randrange(30))) for _ in range(3000))]
+    tracking = spark.createDataFrame(touches, TRACKING)
+    contact = spark.createDataFrame([(f"A{i}", f"A{i}") for i in range(60)], CONTACT)
+    given = spark.createDataFrame([(f"A{rng.randrange(60)}", start + dt.timedelta(days=rng.randrange(80))) for _ in range(300)],
+                                  "account_id string, close_date timestamp_ntz")
+    whole, spread = ({r.campaign_id: (r.removal_effect, r.credit) for r in campaign_paths.path_credit(given, tracking, contact, direct).collect()}
+                     for direct in (1000, 0))
+    assert len(whole) == len(spread) == len({k for _, k, *_ in touches})
+    for campaign, found in spread.items():
+        assert found == pytest.approx(whole[campaign], rel=1e-6)
